@@ -219,7 +219,10 @@ CTES = {
 
 
 def with_curated(body: str) -> str:
-    """``body`` preceded by every curated dataset as a named common table expression."""
+    """``body`` preceded by every curated dataset as a named common table expression.
+
+    A body starting with ``, name AS (...)`` adds further common table expressions.
+    """
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in CTES.items())
     return f"WITH {ctes}\n{body}"
 

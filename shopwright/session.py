@@ -5,12 +5,13 @@ default zone is, so every job calls :func:`use_utc` before building its plan.
 
 Jobs that must cut lineage or keep intermediate tables (iterative graph labelling, staged
 warehouse builds, streaming checkpoints) write under the shared folder named by the
-cluster setting ``spark.checkpoint.dir``. :func:`shared_dir` reads it from the session and
-never falls back to a machine-local folder.
+cluster setting ``spark.checkpoint.dir``. :func:`shared_dir` reads it from the session; only
+a local-mode session without the setting gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,16 +29,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from the session configuration (``spark.checkpoint.dir``) or from the context's
-    checkpoint directory. Raises when neither is set, because a job that needs to persist
-    intermediate state must not silently use a folder only one machine can see.
+    checkpoint directory. When neither is set and Spark runs in local mode (one machine,
+    as in tests), a new folder under the system temporary directory is set for the
+    session. On a cluster an unset folder raises, because a job that persists intermediate
+    state must not silently use a folder only one machine can see.
     """
     value = spark.conf.get(CHECKPOINT_SETTING, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="shopwright-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
@@ -75,6 +80,6 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_SETTING, None):
-        spark.conf.set(CHECKPOINT_SETTING, checkpoint_dir)
+    if checkpoint_dir and not spark.conf.get(CHECKPOINT_SETTING, None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
