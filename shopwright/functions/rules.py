@@ -180,5 +180,5 @@ def is_delayed(status: Column | str, duration: Column | str, sla_days: int = DEL
 
 
 def clean_label(c: Column | str) -> Column:
-    """Trimmed, lower-cased label for comparing free-text categories."""
-    return F.lower(F.trim(_col(c)))
+    """Label trimmed of surrounding white space and lower-cased, for comparing free text."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))

@@ -218,6 +218,11 @@ CTES = {
 }
 
 
+def label(expr: str) -> str:
+    """Trimmed of surrounding white space and lower-cased."""
+    return f"lower(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'))"
+
+
 def with_curated(body: str) -> str:
     """``body`` preceded by every curated dataset as a named common table expression.
 
