@@ -110,3 +110,20 @@ class RawZone:
     def untyped(self, name: str) -> DataFrame:
         """The dataset with every stored column, ``_id`` included."""
         return read_raw(self.spark, self.root, name, typed=False)
+
+
+# Stored columns of each raw dataset, in order, as the shop's extracts deliver them.
+RAW_COLUMNS = {
+    "shop_orders": ("order_id", "customer_id", "order_date", "order_status"),
+    "order_items": ("order_id", "product_id", "order_date", "quantity", "price_each", "discount_percent"),
+    "products": ("product_id", "name", "category", "brand", "price", "rating", "created_at"),
+    "customers": ("customer_id", "name", "gender", "date_of_birth", "email", "location", "signup_date"),
+    "order_returns": ("return_id", "order_id", "product_id", "return_date", "reason", "refund_amount"),
+    "shipments": ("shipment_id", "order_id", "shipment_date", "delivery_date", "carrier", "shipment_status"),
+    "inventory_logs": ("product_id", "warehouse", "stock_quantity", "last_updated"),
+    "campaigns": ("campaign_id", "product_id", "campaign_start_date", "campaign_end_date", "discount_percent"),
+    "ad_clicks": ("click_id", "customer_id", "campaign_id", "click_time", "ad_platform", "_id"),
+    "reviews": ("review_id", "customer_id", "product_id", "review_date", "rating", "review_text", "sentiment", "_id"),
+    "web_sessions": ("session_id", "customer_id", "session_start", "session_end", "device_type", "browser", "_id"),
+    "cart_activity": ("activity_id", "customer_id", "product_id", "activity_type", "activity_time"),
+}
