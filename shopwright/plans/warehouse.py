@@ -32,6 +32,7 @@ from shopwright.operators.dimensional import (
     resolve_surrogate,
 )
 from shopwright.plans.curated import Curated
+from shopwright.plans.curated_sql import with_curated
 from shopwright.session import use_utc
 from shopwright.sources.raw import RawZone
 
@@ -104,3 +105,193 @@ def row_counts(tables: dict[str, DataFrame], label: str = "table") -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.col(label), F.col("rows").cast("bigint"))
+
+
+WAREHOUSE_DATABASE = "dw"
+# Written first by the transform job; their dependants read these copies back.
+SHARED_CURATED = ("dim_date", "fact_order_items", "dim_campaigns")
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a dataset folder holds the commit marker of a finished Spark write."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
+def write_dataset(df: DataFrame, path: str) -> str:
+    """Write one dataset, replacing the last copy; the commit marker appears only on success."""
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+class WarehouseBuild:
+    """One warehouse build under a work folder: raw zone, curated datasets and warehouse tables.
+
+    Every write replaces its target and only a finished write leaves a commit marker, so a
+    build can always be re-run. With ``resume=True`` the steps skip datasets and tables
+    whose marker is present and rewrite the rest, which finishes a build that stopped
+    part-way without appending anything twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_root: str,
+        database: str = WAREHOUSE_DATABASE,
+        resume: bool = False,
+        raw_root: str | None = None,
+        curated_root: str | None = None,
+        warehouse_root: str | None = None,
+    ):
+        self.spark = use_utc(spark)
+        root = work_root.rstrip("/")
+        self.database = database
+        self.resume = resume
+        self.raw_root = raw_root or f"{root}/raw"
+        self.curated_root = curated_root or f"{root}/curated"
+        self.warehouse_root = warehouse_root or f"{root}/warehouse"
+
+    def curated_path(self, name: str) -> str:
+        return f"{self.curated_root}/{name}"
+
+    def table_path(self, name: str) -> str:
+        return f"{self.warehouse_root}/{name}"
+
+    def _skip(self, path: str) -> bool:
+        return self.resume and is_committed(self.spark, path)
+
+    def stage(self, sources: dict[str, DataFrame]) -> DataFrame:
+        """Land each source unchanged in the raw zone (document ids dropped)."""
+        from shopwright.sources.raw import DOCUMENT_SOURCES, dataset_path
+        from shopwright.sources.staging import DOCUMENT_ID, land_raw
+
+        for name, df in sources.items():
+            if self._skip(dataset_path(self.raw_root, name)):
+                continue
+            if name in DOCUMENT_SOURCES and DOCUMENT_ID in df.columns:
+                df = df.drop(DOCUMENT_ID)
+            land_raw(df, self.raw_root, name)
+        from shopwright.sources.raw import read_raw
+
+        return row_counts({n: read_raw(self.spark, self.raw_root, n, typed=False) for n in sources}, "dataset")
+
+    def curate(self, names=model.CURATED_DATASETS) -> DataFrame:
+        """Write the curated datasets; shared ones first, dependants from their written copies."""
+        first = Curated(self.spark, self.raw_root)
+        for name in SHARED_CURATED:
+            if name in names and not self._skip(self.curated_path(name)):
+                write_dataset(first.dataset(name), self.curated_path(name))
+        shared = {
+            n: self.spark.read.parquet(self.curated_path(n))
+            for n in SHARED_CURATED
+            if is_committed(self.spark, self.curated_path(n))
+        }
+        rest = Curated(self.spark, self.raw_root, overrides=shared)
+        for name in names:
+            if name in SHARED_CURATED or self._skip(self.curated_path(name)):
+                continue
+            write_dataset(rest.dataset(name), self.curated_path(name))
+        return row_counts({n: self.spark.read.parquet(self.curated_path(n)) for n in names}, "dataset")
+
+    def create_tables(self) -> None:
+        """Create the warehouse database and its typed tables at their folders."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        for name, spec in model.WAREHOUSE_TABLES.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
+            self.spark.sql(
+                f"CREATE TABLE `{self.database}`.`{name}` ({spec.ddl()}) USING parquet LOCATION '{self.table_path(name)}'"
+            )
+
+    def _load(self, name: str, df: DataFrame) -> None:
+        if self._skip(self.table_path(name)):
+            return
+        spec = model.WAREHOUSE_TABLES[name]
+        typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+        typed.write.insertInto(f"`{self.database}`.`{name}`", overwrite=True)
+
+    def load(self) -> DataFrame:
+        """Fill every warehouse table by column name, replacing its contents."""
+        self.create_tables()
+        for name in model.CURATED_DATASETS:
+            self._load(name, self.spark.read.parquet(self.curated_path(name)))
+        from shopwright.sources.raw import read_raw
+
+        inventory = read_raw(self.spark, self.raw_root, "inventory_logs")
+        self._load("dim_warehouse", dim_warehouse(inventory))
+        warehouses = self.spark.table(f"`{self.database}`.`dim_warehouse`")
+        products = self.spark.table(f"`{self.database}`.`dim_products`")
+        self._load("fact_inventory", fact_inventory(inventory, warehouses, products))
+        return self.table_counts()
+
+    def table_counts(self) -> DataFrame:
+        return row_counts(
+            {name: self.spark.table(f"`{self.database}`.`{name}`") for name in model.WAREHOUSE_TABLES}, "table"
+        )
+
+    def run(self, sources: dict[str, DataFrame]) -> DataFrame:
+        """Stage, curate and load in dependency order; the row count of every warehouse table."""
+        self.stage(sources)
+        self.curate()
+        return self.load()
+
+
+def curate_all(spark: SparkSession, raw_root: str, curated_root: str) -> DataFrame:
+    """Write the twelve curated datasets of a raw zone; one row per dataset with its rows."""
+    return WarehouseBuild(spark, curated_root, raw_root=raw_root, curated_root=curated_root).curate()
+
+
+def load_warehouse(spark: SparkSession, curated_root: str, raw_root: str, warehouse_root: str,
+                   database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Create and load the warehouse from curated datasets and the raw inventory log."""
+    build = WarehouseBuild(
+        spark, warehouse_root, database, raw_root=raw_root, curated_root=curated_root, warehouse_root=warehouse_root
+    )
+    return build.load()
+
+
+def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], work_root: str,
+                    database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """The whole run from sources to the fourteen warehouse tables; their row counts."""
+    return WarehouseBuild(spark, work_root, database).run(sources)
+
+
+def resume_warehouse_build(spark: SparkSession, sources: dict[str, DataFrame], work_root: str,
+                           database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Finish (or repeat) a build in ``work_root``: committed outputs are kept, the rest rewritten."""
+    return WarehouseBuild(spark, work_root, database, resume=True).run(sources)
+
+
+def run_curate_all(spark: SparkSession, root: str) -> DataFrame:
+    """Curate the raw zone at ``root`` into a new shared folder."""
+    from shopwright.session import shared_dir
+
+    return curate_all(spark, root, shared_dir(spark, "curated"))
+
+
+def run_load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Curate the raw zone at ``root``, then create and load a warehouse from it."""
+    from shopwright.session import shared_dir
+
+    base = shared_dir(spark, "load")
+    curate_all(spark, root, f"{base}/curated")
+    return load_warehouse(spark, f"{base}/curated", root, f"{base}/warehouse")
+
+
+def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build a warehouse from the sources stored under ``root`` in a new shared folder."""
+    from shopwright.session import shared_dir
+    from shopwright.sources.staging import read_sources
+
+    return build_warehouse(spark, read_sources(spark, root), shared_dir(spark, "build"))
+
+
+def _count_sql(names, label: str) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS \"{label}\", COUNT(*) AS rows FROM {n}" for n in names)
+
+
+CURATE_ALL_SQL = with_curated(_count_sql(model.CURATED_DATASETS, "dataset"))
+BUILD_WAREHOUSE_SQL = with_curated(_count_sql(model.WAREHOUSE_TABLES, "table"))
+LOAD_WAREHOUSE_SQL = BUILD_WAREHOUSE_SQL
+RESUME_WAREHOUSE_BUILD_SQL = BUILD_WAREHOUSE_SQL
+RELOAD_CLICK_PARTITIONS_SQL = with_curated("SELECT date_key, COUNT(*) AS rows FROM fact_ad_clicks GROUP BY 1")

@@ -83,3 +83,14 @@ def build_session(
     if checkpoint_dir and not spark.conf.get(CHECKPOINT_SETTING, None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to the Python workers by value.
+
+    Functions run by ``mapInArrow`` are pickled by reference to their module; registering
+    the module lets executors run them without the package being installed there.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
