@@ -33,7 +33,7 @@ from shopwright.operators.dimensional import (
 )
 from shopwright.plans.curated import Curated
 from shopwright.plans.curated_sql import with_curated
-from shopwright.session import use_utc
+from shopwright.session import path_exists, use_utc
 from shopwright.sources.raw import RawZone
 
 # Warehouse names are a physical list; beyond this many the id lookup is not broadcast.
@@ -114,9 +114,7 @@ SHARED_CURATED = ("dim_date", "fact_order_items", "dim_campaigns")
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a dataset folder holds the commit marker of a finished Spark write."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_dataset(df: DataFrame, path: str) -> str:
