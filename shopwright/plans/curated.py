@@ -26,6 +26,7 @@ from shopwright.functions.rules import (
     impute_gender,
     is_delayed,
     net_amount,
+    normalize_gender,
     parse_timestamp,
     round_rating,
     shipping_duration,
@@ -95,10 +96,17 @@ def fact_returns(raw: DataFrame, items: DataFrame, calendar: Calendar = DEFAULT_
     return conform(df, model.FACT_RETURNS.columns)
 
 
-def dim_customers(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, as_of: str = AGE_AS_OF) -> DataFrame:
-    """Customers with an id: gender normalised and imputed, ages and bands, sign-up key."""
+def dim_customers(
+    raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, as_of: str = AGE_AS_OF, impute_missing_gender: bool = True
+) -> DataFrame:
+    """Customers with an id: gender normalised and imputed, ages and bands, sign-up key.
+
+    Imputing a missing gender invents a personal attribute; ``impute_missing_gender=False``
+    leaves it null instead.
+    """
     df = require_keys(raw, ["customer_id"]).withColumn("customer_id", F.col("customer_id").cast("bigint"))
-    df = df.withColumn("gender", impute_gender("gender", "customer_id"))
+    gender = impute_gender("gender", "customer_id") if impute_missing_gender else normalize_gender("gender")
+    df = df.withColumn("gender", gender)
     df = df.withColumn("date_of_birth", F.coalesce(F.col("date_of_birth"), F.lit(DEFAULT_BIRTH_DATE)))
     df = df.withColumn("date_of_birth", parse_timestamp("date_of_birth")).withColumn(
         "signup_date", parse_timestamp("signup_date")

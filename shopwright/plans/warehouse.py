@@ -117,12 +117,59 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_dataset(df: DataFrame, path: str) -> str:
-    """Write one dataset, replacing the last copy; the commit marker appears only on success."""
-    df.write.mode("overwrite").parquet(path)
+def write_curated(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write one curated dataset, replacing the last copy; the commit marker appears only on success.
+
+    Tasks write in parallel; ``single_file=True`` funnels the rows through one task to get
+    one output file, for consumers that need it (it does not scale and is off by default).
+    """
+    out = df.repartition(1) if single_file else df
+    out.write.mode("overwrite").parquet(path)
     return path
 
 
+write_dataset = write_curated
+
+
+def create_warehouse(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the warehouse database and its fourteen typed tables under ``location``.
+
+    Each table is an external Parquet table at ``<location>/<table>``; an existing
+    definition is replaced, the data files are not touched.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    created = []
+    for name, spec in model.WAREHOUSE_TABLES.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(
+            f"CREATE TABLE `{database}`.`{name}` ({spec.ddl()}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}'"
+        )
+        created.append(f"{database}.{name}")
+    return created
+
+
+def load_projected(df: DataFrame, table: str, columns: list[str] | None = None, overwrite: bool = True) -> None:
+    """Load the named columns of ``df`` into a catalog table, matching columns by name.
+
+    Columns default to the table's own; each is cast to the table's type, so extra input
+    columns (such as a raw click time) are simply not loaded.
+    """
+    spark = df.sparkSession
+    target = spark.table(table).schema
+    names = columns or [f.name for f in target.fields]
+    types = {f.name: f.dataType for f in target.fields}
+    typed = df.select(*[F.col(c).cast(types[c]).alias(c) for c in names])
+    typed.write.insertInto(table, overwrite=overwrite)
+
+
+def bulk_load(spark: SparkSession, path: str, table: str, mode: str = "overwrite") -> None:
+    """Load a Parquet dataset into a catalog table by column name; ``mode`` is overwrite or append."""
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown load mode {mode!r}")
+    load_projected(spark.read.parquet(path), table, overwrite=mode == "overwrite")
+
+
 class WarehouseBuild:
     """One warehouse build under a work folder: raw zone, curated datasets and warehouse tables.
 
@@ -194,19 +241,12 @@ class WarehouseBuild:
 
     def create_tables(self) -> None:
         """Create the warehouse database and its typed tables at their folders."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        for name, spec in model.WAREHOUSE_TABLES.items():
-            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
-            self.spark.sql(
-                f"CREATE TABLE `{self.database}`.`{name}` ({spec.ddl()}) USING parquet LOCATION '{self.table_path(name)}'"
-            )
+        create_warehouse(self.spark, self.database, self.warehouse_root)
 
     def _load(self, name: str, df: DataFrame) -> None:
         if self._skip(self.table_path(name)):
             return
-        spec = model.WAREHOUSE_TABLES[name]
-        typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-        typed.write.insertInto(f"`{self.database}`.`{name}`", overwrite=True)
+        load_projected(df, f"`{self.database}`.`{name}`")
 
     def load(self) -> DataFrame:
         """Fill every warehouse table by column name, replacing its contents."""

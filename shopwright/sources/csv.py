@@ -27,9 +27,9 @@ def read_csv(
 ) -> DataFrame:
     """Rows of every data line of the CSV files at ``path``; the first line of each file is a header.
 
-    Quoted fields may hold separators, quotes (doubled) and line breaks. An empty unquoted
-    field is null, a quoted empty field is an empty string. With no ``schema`` the types are
-    inferred, which costs an extra pass over the files.
+    Quoted fields may hold separators, quotes (doubled) and line breaks. An empty field,
+    quoted or not, is null. With no ``schema`` the types are inferred, which costs an extra
+    pass over the files.
     """
     reader = (
         spark.read.option("header", True)
