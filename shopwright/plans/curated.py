@@ -54,8 +54,13 @@ AGE_AS_OF = "2025-01-01"
 
 
 def fact_order_items(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Order lines: parsed date, defaulted discount, one line per (order, product), amounts."""
-    df = raw.withColumn("order_date", parse_timestamp("order_date"))
+    """Order lines: parsed date, defaulted discount, one line per (order, product), amounts.
+
+    Lines are hash-partitioned by ``order_id`` once: that partitioning already groups every
+    (order, product) key for the dedupe, and it is the one the order totals and the join to
+    orders need, so those steps reuse it instead of shuffling again.
+    """
+    df = raw.repartition("order_id").withColumn("order_date", parse_timestamp("order_date"))
     df = fill_defaults(df, {"discount_percent": 0.0})
     df = dedupe_by_key(
         df,
@@ -70,9 +75,13 @@ def fact_order_items(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> D
 
 
 def fact_orders(raw: DataFrame, items: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Orders with a parseable date and no null field, de-duplicated, with line totals."""
+    """Orders with a parseable date and no null field, de-duplicated, with line totals.
+
+    Orders are hash-partitioned by ``order_id`` before the exact dedupe, which then needs no
+    shuffle of its own and leaves the orders partitioned as the join to the totals needs.
+    """
     df = raw.withColumn("order_date", parse_timestamp("order_date"))
-    df = dedupe_rows(drop_incomplete(df))
+    df = dedupe_rows(drop_incomplete(df).repartition("order_id"))
     df = attach_order_totals(df, order_totals(items))
     df = attach_date_key(df, "order_date", calendar)
     return conform(df, model.FACT_ORDERS.columns)
