@@ -100,27 +100,53 @@ def session_duration_stats(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _gap_sessions(df: DataFrame, partition: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
+    """Number gap-separated sessions inside each partition, ordered by ``start``.
+
+    A new session begins at the first row and wherever ``start`` is more than
+    ``gap_seconds`` after the latest ``end`` seen before it in the partition.
+    """
+    order = Window.partitionBy(*partition).orderBy(start, end)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max(F.unix_seconds(end)).over(before)
+    new = F.when(prev_end.isNull() | (F.unix_seconds(start) - prev_end > gap_seconds), 1).otherwise(0)
+    marked = df.withColumn("__new", new)
+    return marked.withColumn(
+        "__session", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("__new")
+
+
 def sessionize_cart_activity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP_SECONDS) -> DataFrame:
-    """Split each customer's cart actions into sessions at gaps longer than ``gap_seconds``."""
+    """Split each customer's cart actions into sessions at gaps longer than ``gap_seconds``.
+
+    Sessions are first cut inside (customer, hour) buckets, so no task holds more than one
+    hour of one customer's actions; the resulting fragments (far fewer than actions) are
+    then stitched per customer with the same gap rule, which merges fragments that a bucket
+    boundary split. The result equals cutting each customer's whole timeline at once.
+    """
     kind = clean_label("activity_type")
-    by_time = Window.partitionBy("customer_id").orderBy("activity_time")
-    t = F.unix_seconds("activity_time")
-    marked = (
-        actions.where(F.col("customer_id").isNotNull() & F.col("activity_time").isNotNull())
-        .select("customer_id", "activity_time", "activity_type")
-        .withColumn("__prev", F.lag(t).over(by_time))
-        .withColumn("__new", F.when(F.col("__prev").isNull() | (t - F.col("__prev") > gap_seconds), 1).otherwise(0))
-        .withColumn(
-            "session_no",
-            F.sum("__new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-        )
+    rows = actions.where(F.col("customer_id").isNotNull() & F.col("activity_time").isNotNull()).select(
+        "customer_id",
+        "activity_time",
+        F.date_trunc("hour", "activity_time").alias("__hour"),
+        F.coalesce((kind == "add").cast("int"), F.lit(0)).alias("__add"),
+        F.coalesce((kind == "checkout").cast("int"), F.lit(0)).alias("__checkout"),
     )
-    return marked.groupBy("customer_id", "session_no").agg(
+    cut = _gap_sessions(rows, ["customer_id", "__hour"], "activity_time", "activity_time", gap_seconds)
+    fragments = cut.groupBy("customer_id", "__hour", "__session").agg(
         F.min("activity_time").alias("session_start"),
         F.max("activity_time").alias("session_end"),
         F.count(F.lit(1)).alias("actions"),
-        F.count(F.when(kind == "add", True)).alias("adds"),
-        F.count(F.when(kind == "checkout", True)).alias("checkouts"),
+        F.sum("__add").alias("adds"),
+        F.sum("__checkout").alias("checkouts"),
+    )
+    stitched = _gap_sessions(fragments, ["customer_id"], "session_start", "session_end", gap_seconds)
+    return stitched.groupBy("customer_id", F.col("__session").cast("int").alias("session_no")).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("actions").cast("bigint").alias("actions"),
+        F.sum("adds").cast("bigint").alias("adds"),
+        F.sum("checkouts").cast("bigint").alias("checkouts"),
     )
 
 

@@ -55,3 +55,17 @@ def test_session_gap_of_exactly_thirty_minutes_stays(spark):
     )
     got = sorted((r.session_no, r.actions, r.adds, r.checkouts) for r in engagement.sessionize_cart_activity(df).collect())
     assert got == [(1, 2, 2, 0), (2, 1, 0, 1)]
+
+
+def test_sessions_stitch_across_hour_buckets(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 3, 1, 9, 50, 0)
+    offsets = [0, 1200, 2400, 3600, 4800, 6000, 6000 + 1801, 6000 + 1801 + 1800]
+    rows = [(i, 5, 1, "add", base + dt.timedelta(seconds=o), 20240301) for i, o in enumerate(offsets)]
+    df = spark.createDataFrame(
+        rows, "activity_id long, customer_id long, product_id long, activity_type string, activity_time timestamp, date_key int"
+    )
+    got = sorted((r.session_no, r.actions, r.session_start, r.session_end) for r in engagement.sessionize_cart_activity(df).collect())
+    assert [(g[0], g[1]) for g in got] == [(1, 6), (2, 2)]
+    assert got[0][2] == base and got[0][3] == base + dt.timedelta(seconds=6000)
