@@ -65,11 +65,17 @@ def click_to_order_attribution(clicks: DataFrame, orders: DataFrame, items: Data
 
     A click qualifies when it lies in ``[order_date - 7 days, order_date]``; the latest
     wins, ties to the smallest click id. ``minutes_before`` is floored whole minutes.
+    Lines are first reduced to (customer, product) pairs that were ever clicked, so only
+    candidate lines are fanned out to the eight days of their window.
     """
+    clicked = clicks.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "customer_id", "product_id"
+    )
     lines = (
         items.select("order_id", "product_id")
         .join(orders.select("order_id", "customer_id", "order_date"), "order_id")
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
+        .join(clicked.distinct(), ["customer_id", "product_id"], "left_semi")
     )
     lines = lines.withColumn(
         "__day", _day_span(F.col("order_date") - F.make_interval(days=F.lit(ATTRIBUTION_DAYS)), F.col("order_date"))
