@@ -27,8 +27,20 @@ def require_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any column, or in any of ``subset``."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a null (or, for floating columns, NaN) in any column or any of ``subset``.
+
+    Written as plain ``IS NOT NULL`` tests so the filter is pushed into the Parquet scan,
+    where row groups without the needed values are skipped.
+    """
+    names = list(subset) if subset else df.columns
+    types = dict(df.dtypes)
+    cond: Column | None = None
+    for c in names:
+        term = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            term = term & ~F.isnan(F.col(c))
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.filter(cond)
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
