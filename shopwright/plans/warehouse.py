@@ -137,7 +137,9 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> list[
     Each table is an external Parquet table at ``<location>/<table>``; an existing
     definition is replaced, the data files are not touched.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    from shopwright.sources.staging import ensure_database
+
+    ensure_database(spark, database, f"{location.rstrip('/')}/_database")
     created = []
     for name, spec in model.WAREHOUSE_TABLES.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")

@@ -46,9 +46,23 @@ def stage_raw(sources: Mapping[str, DataFrame], root: str) -> DataFrame:
     return out
 
 
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create a catalog database if missing; its folder is ``location`` or a new shared folder.
+
+    Only external tables are created in it, so the folder stays empty; naming it keeps the
+    catalog from creating folders under the session's default warehouse directory.
+    """
+    from shopwright.session import shared_dir
+
+    if spark.catalog.databaseExists(database):
+        return
+    where = location or shared_dir(spark, f"catalog-{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
+
+
 def register_raw_tables(spark: SparkSession, root: str, names=RAW_TABLES, database: str = RAW_DATABASE) -> list[str]:
     """Register each raw dataset under ``root`` as an external catalog table, replacing any old one."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     registered = []
     for name in names:
         path = dataset_path(root, name)
