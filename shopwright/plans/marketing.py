@@ -211,3 +211,85 @@ SELECT pc.ad_platform, pc.clicks, CAST(coalesce(conv.converted, 0) AS BIGINT) AS
        coalesce(conv.converted, 0) / pc.clicks AS rate
 FROM pc LEFT JOIN conv ON pc.ad_platform IS NOT DISTINCT FROM conv.ad_platform
 """)
+
+
+def campaign_uplift(campaigns: DataFrame, items: DataFrame) -> DataFrame:
+    """Per distinct campaign row: promoted-product sales while it ran against the days before.
+
+    The comparison period has the campaign's own length and ends the day before it starts.
+    Order lines are reduced to one row per product and day before the campaign join, and
+    the campaign list is broadcast after a checked count. Campaigns with a missing or
+    reversed date range get null days, zero sums and null uplift.
+    """
+    keys = ["campaign_id", "product_id", "campaign_start_date", "campaign_end_date", "discount_percent"]
+    camp = campaigns.select(*keys).distinct()
+    start, end = F.to_date("campaign_start_date"), F.to_date("campaign_end_date")
+    valid = camp.where(start.isNotNull() & end.isNotNull() & (end >= start)).withColumn(
+        "__days", F.datediff(end, start) + 1
+    )
+    daily = (
+        items.where(F.col("order_date").isNotNull())
+        .groupBy("product_id", F.to_date("order_date").alias("__day"))
+        .agg(F.sum("quantity").alias("__units"), F.sum(F.col("net_amount").cast("decimal(38,2)")).alias("__net"))
+    )
+    side = bounded_broadcast(valid, MAX_BROADCAST_CAMPAIGNS)
+    during = (F.col("__day") >= start) & (F.col("__day") <= end)
+    before = (F.col("__day") >= F.date_sub(start, F.col("__days"))) & (F.col("__day") < start)
+    window = daily.join(side, "product_id").where(during | before)
+    sums = window.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(
+        F.sum(F.when(during, F.col("__units"))).alias("__u_during"),
+        F.sum(F.when(before, F.col("__units"))).alias("__u_before"),
+        F.sum(F.when(during, F.col("__net"))).alias("__n_during"),
+        F.sum(F.when(before, F.col("__net"))).alias("__n_before"),
+    )
+    out = camp.join(sums, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys], "left")
+    zero = F.lit(0)
+    units_during = F.coalesce(F.col("__u_during"), zero).cast("bigint")
+    units_before = F.coalesce(F.col("__u_before"), zero).cast("bigint")
+    ok = start.isNotNull() & end.isNotNull() & (end >= start)
+    return out.select(
+        *keys,
+        F.when(ok, F.datediff(end, start) + 1).cast("int").alias("days"),
+        units_during.alias("units_during"),
+        units_before.alias("units_before"),
+        F.coalesce(F.col("__n_during"), zero.cast("decimal(38,2)")).cast("double").alias("net_during"),
+        F.coalesce(F.col("__n_before"), zero.cast("decimal(38,2)")).cast("double").alias("net_before"),
+        F.when(ok & (units_before > 0), (units_during - units_before) / units_before).alias("unit_uplift"),
+    )
+
+
+def run_campaign_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Promoted-product sales during each campaign against the same number of days before."""
+    c = Curated(spark, root)
+    return campaign_uplift(c.dim_campaigns, c.fact_order_items)
+
+
+CAMPAIGN_UPLIFT_SQL = with_curated("""
+, camp AS (SELECT DISTINCT campaign_id, product_id, campaign_start_date, campaign_end_date, discount_percent
+           FROM dim_campaigns),
+  v AS (SELECT *, CAST(campaign_start_date AS DATE) AS s, CAST(campaign_end_date AS DATE) AS e,
+               datediff('day', CAST(campaign_start_date AS DATE), CAST(campaign_end_date AS DATE)) + 1 AS n
+        FROM camp WHERE campaign_start_date IS NOT NULL AND campaign_end_date IS NOT NULL
+          AND CAST(campaign_end_date AS DATE) >= CAST(campaign_start_date AS DATE)),
+  d AS (SELECT product_id, CAST(order_date AS DATE) AS day, SUM(quantity) AS u,
+               SUM(CAST(net_amount AS DECIMAL(38,2))) AS net
+        FROM fact_order_items WHERE order_date IS NOT NULL GROUP BY 1, 2),
+  sums AS (SELECT v.campaign_id, v.product_id, v.campaign_start_date, v.campaign_end_date, v.discount_percent,
+                  SUM(d.u) FILTER (WHERE d.day BETWEEN v.s AND v.e) AS ud,
+                  SUM(d.u) FILTER (WHERE d.day >= v.s - CAST(v.n AS INTEGER) AND d.day < v.s) AS ub,
+                  SUM(d.net) FILTER (WHERE d.day BETWEEN v.s AND v.e) AS nd,
+                  SUM(d.net) FILTER (WHERE d.day >= v.s - CAST(v.n AS INTEGER) AND d.day < v.s) AS nb
+           FROM v JOIN d ON d.product_id = v.product_id GROUP BY 1, 2, 3, 4, 5)
+SELECT c.campaign_id, c.product_id, c.campaign_start_date, c.campaign_end_date, c.discount_percent,
+       CAST(CASE WHEN CAST(c.campaign_end_date AS DATE) >= CAST(c.campaign_start_date AS DATE)
+            THEN datediff('day', CAST(c.campaign_start_date AS DATE), CAST(c.campaign_end_date AS DATE)) + 1 END
+            AS INTEGER) AS days,
+       CAST(coalesce(s.ud, 0) AS BIGINT) AS units_during, CAST(coalesce(s.ub, 0) AS BIGINT) AS units_before,
+       CAST(coalesce(s.nd, 0) AS DOUBLE) AS net_during, CAST(coalesce(s.nb, 0) AS DOUBLE) AS net_before,
+       CASE WHEN coalesce(s.ub, 0) > 0 THEN (coalesce(s.ud, 0) - s.ub) / s.ub END AS unit_uplift
+FROM camp c LEFT JOIN sums s ON c.campaign_id IS NOT DISTINCT FROM s.campaign_id
+ AND c.product_id IS NOT DISTINCT FROM s.product_id
+ AND c.campaign_start_date IS NOT DISTINCT FROM s.campaign_start_date
+ AND c.campaign_end_date IS NOT DISTINCT FROM s.campaign_end_date
+ AND c.discount_percent IS NOT DISTINCT FROM s.discount_percent
+""")

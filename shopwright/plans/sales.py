@@ -235,3 +235,46 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders,
 FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 5
 """)
+
+
+def monthly_kpis(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per calendar month of order: orders, customers, net sales, average order value and
+    the share of orders with at least one return."""
+    returned = returns.select("order_id").distinct().withColumn("__returned", F.lit(1))
+    dated = orders.where(F.col("date_key").isNotNull()).join(returned, "order_id", "left")
+    grouped = dated.groupBy(
+        F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum(F.col("net_amount").cast("decimal(38,2)")).alias("__net"),
+        F.count("__returned").alias("returned_orders"),
+    )
+    return grouped.select(
+        "year",
+        "month",
+        "orders",
+        "customers",
+        F.col("__net").cast("double").alias("net_amount"),
+        (F.col("__net").cast("double") / F.col("orders")).alias("avg_order_value"),
+        "returned_orders",
+        (F.col("returned_orders") / F.col("orders")).alias("return_share"),
+    )
+
+
+def run_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly order KPIs for the sales dashboard."""
+    c = Curated(spark, root)
+    return monthly_kpis(c.fact_orders, c.fact_returns)
+
+
+MONTHLY_KPIS_SQL = with_curated("""
+, r AS (SELECT DISTINCT order_id FROM fact_returns)
+SELECT CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
+       COUNT(*) AS orders, COUNT(DISTINCT o.customer_id) AS customers,
+       CAST(SUM(CAST(o.net_amount AS DECIMAL(38,2))) AS DOUBLE) AS net_amount,
+       CAST(SUM(CAST(o.net_amount AS DECIMAL(38,2))) AS DOUBLE) / COUNT(*) AS avg_order_value,
+       COUNT(r.order_id) AS returned_orders, COUNT(r.order_id) / COUNT(*) AS return_share
+FROM fact_orders o LEFT JOIN r ON o.order_id = r.order_id
+WHERE o.date_key IS NOT NULL GROUP BY 1, 2
+""")

@@ -20,6 +20,7 @@ CASES = {
         marketing.CLICK_TO_ORDER_ATTRIBUTION_SQL,
     ),
     "platform_click_conversion": (marketing.run_platform_click_conversion, marketing.PLATFORM_CLICK_CONVERSION_SQL),
+    "campaign_uplift": (marketing.run_campaign_uplift, marketing.CAMPAIGN_UPLIFT_SQL),
     "cart_funnel_by_device": (engagement.run_cart_funnel_by_device, engagement.CART_FUNNEL_BY_DEVICE_SQL),
     "cart_abandonment": (engagement.run_cart_abandonment, engagement.CART_ABANDONMENT_SQL),
     "session_duration_stats": (engagement.run_session_duration_stats, engagement.SESSION_DURATION_STATS_SQL),

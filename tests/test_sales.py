@@ -13,6 +13,7 @@ CASES = {
     "order_value_histogram": (sales.run_order_value_histogram, sales.ORDER_VALUE_HISTOGRAM_SQL),
     "discount_band_sales": (sales.run_discount_band_sales, sales.DISCOUNT_BAND_SALES_SQL),
     "basket_pairs": (sales.run_basket_pairs, sales.BASKET_PAIRS_SQL),
+    "monthly_kpis": (sales.run_monthly_kpis, sales.MONTHLY_KPIS_SQL),
 }
 
 
