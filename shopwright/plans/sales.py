@@ -62,10 +62,20 @@ def top_products_monthly(items: DataFrame, k: int = 10) -> DataFrame:
 
 
 def category_yoy_growth(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Net sales per category and year with the previous year's sales and the growth."""
-    lines = items.where(F.col("date_key").isNotNull()).join(product_categories(products), "product_id")
-    yearly = lines.groupBy("category", F.year("order_date").cast("int").alias("year")).agg(
-        money_sum("net_amount").alias("net_amount")
+    """Net sales per category and year with the previous year's sales and the growth.
+
+    Lines are summed per product and year before the category join, so the join sees one
+    row per product-year instead of every line (and the best-selling product is one row).
+    """
+    per_product = (
+        items.where(F.col("date_key").isNotNull())
+        .groupBy("product_id", F.year("order_date").cast("int").alias("year"))
+        .agg(F.sum(F.col("net_amount").cast("decimal(38,2)")).alias("__net"))
+    )
+    yearly = (
+        per_product.join(product_categories(products), "product_id")
+        .groupBy("category", "year")
+        .agg(F.sum("__net").cast("double").alias("net_amount"))
     )
     prev = yearly.select(
         F.col("category").alias("__cat"),
