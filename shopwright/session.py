@@ -62,6 +62,11 @@ def build_session(
 ) -> SparkSession:
     """A session with the settings the jobs expect: UTC, adaptive execution, no web UI.
 
+    Scan splits and post-shuffle partitions aim at about 256 MB each, and a shuffle
+    partition above 512 MB (and well above the median) counts as skewed and is split in
+    joins. ``shuffle_partitions`` sets the initial shuffle width; adaptive execution
+    coalesces it to the data actually produced.
+
     ``checkpoint_dir`` is applied only when the cluster does not already name one.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -71,7 +76,11 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.parquet.filterPushdown": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
