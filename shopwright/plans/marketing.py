@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.functions.rules import clean_label, floor_div, money_sum
+from shopwright.functions.rules import clean_label, floor_div
 from shopwright.operators.dimensional import bounded_broadcast
 from shopwright.plans.curated import Curated
-from shopwright.plans.curated_sql import label, msum, with_curated
+from shopwright.plans.curated_sql import label, with_curated
 
 ATTRIBUTION_DAYS = 7
 CONVERSION_SECONDS = 86_400
