@@ -73,3 +73,12 @@ def test_watermarked_join_builds_a_streaming_plan(spark, sf0001):
     pairs = jobs.cart_session_pairs(stream_cart, stream_sessions)
     assert pairs.isStreaming
     assert pairs.columns == jobs.PAIR_COLUMNS
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch_dir, capsys):
+    from shopwright.__main__ import available_jobs, main
+
+    assert {"sales_report", "build_warehouse", "curate_all", "fact_order_items"} <= set(available_jobs())
+    out = os.path.join(scratch_dir, "carriers")
+    assert main(["run", "carrier_performance", "--raw", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
