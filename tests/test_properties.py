@@ -82,3 +82,39 @@ def test_time_parsing_accepts_exactly_real_times_in_the_three_layouts(spark, sta
     rows = [(_text(*s),) for s in stamps]
     got = [r.t for r in spark.createDataFrame(rows, "s string").select(rules.parse_timestamp("s").alias("t")).collect()]
     assert got == [_expected(*s) for s in stamps]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=120, unique=True),
+    st.integers(1, 6),
+    st.integers(1, 5),
+)
+def test_top_k_with_ties_matches_brute_force(spark, keys, k, buckets):
+    from shopwright.operators.ranking import top_k_with_ties
+
+    rows = [(g, p, float((g * 7 + p * 13) % 9)) for g, p in keys]
+    got = sorted(
+        (r.g, r.p, r.rank)
+        for r in top_k_with_ties(spark.createDataFrame(rows, "g int, p int, v double"), ["g"], "v", k, "rank", buckets).collect()
+    )
+    want = []
+    for g, p, v in rows:
+        rank = 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)
+        if rank <= k:
+            want.append((g, p, rank))
+    assert got == sorted(want)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 500), min_size=1, max_size=60), st.integers(1, 9))
+def test_trailing_mean_matches_brute_force(spark, cents, days):
+    from shopwright.operators.ranking import trailing_mean_by_day
+
+    first = dt.date(2024, 1, 1)
+    rows = [(first + dt.timedelta(days=i), c / 100) for i, c in enumerate(cents)]
+    df = spark.createDataFrame(rows, "day date, v double")
+    got = {r.day: r.m for r in trailing_mean_by_day(df, "day", "v", days, "m").collect()}
+    for i, (day, _) in enumerate(rows):
+        window = [v for _, v in rows[max(0, i - days + 1) : i + 1]]
+        assert abs(got[day] - sum(window) / len(window)) < 1e-9
