@@ -197,6 +197,25 @@ def _warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: w.table(name) for name in model.WAREHOUSE_TABLES}
 
 
+def catalog_tables(spark: SparkSession, database: str = "dw") -> dict[str, DataFrame]:
+    """The fourteen warehouse tables of a loaded warehouse database, read from the catalog.
+
+    Auditing these reads each stored table once instead of recomputing it from raw data,
+    which is how the audits should run after a build on a cluster.
+    """
+    return {name: spark.table(f"`{database}`.`{name}`") for name in model.WAREHOUSE_TABLES}
+
+
+def audit_warehouse(spark: SparkSession, database: str = "dw") -> dict[str, DataFrame]:
+    """All three warehouse audits of a loaded warehouse database."""
+    tables = catalog_tables(spark, database)
+    return {
+        "audit_primary_keys": audit_primary_keys(tables),
+        "audit_foreign_keys": audit_foreign_keys(tables),
+        "audit_columns": audit_columns(tables),
+    }
+
+
 def run_audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Null and repeated primary keys of the warehouse built from ``root``."""
     return audit_primary_keys(_warehouse_tables(spark, root))

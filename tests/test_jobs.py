@@ -82,3 +82,12 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "carriers")
     assert main(["run", "carrier_performance", "--raw", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_audits_read_a_loaded_warehouse(spark, sf0001, scratch_dir):
+    from shopwright.plans import audits
+
+    warehouse.build_warehouse(spark, read_sources(spark, sf0001), os.path.join(scratch_dir, "b"), "dw_audit_test")
+    stored = {k: sorted(tuple(r) for r in v.collect()) for k, v in audits.audit_warehouse(spark, "dw_audit_test").items()}
+    assert stored["audit_primary_keys"] == sorted(tuple(r) for r in audits.run_audit_primary_keys(spark, sf0001).collect())
+    assert stored["audit_foreign_keys"] == sorted(tuple(r) for r in audits.run_audit_foreign_keys(spark, sf0001).collect())
