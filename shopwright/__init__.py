@@ -14,6 +14,9 @@ Layout:
 * ``sources`` - readers for the raw zone and for the shop's source formats, and staging.
 * ``plans`` - curated tables, warehouse load, audits, reports and analytics.
 * ``streaming`` - Structured Streaming versions of the click and cart jobs.
+
+``python -m shopwright list`` shows every job; ``python -m shopwright run <job> --raw <folder>
+--out <folder>`` runs one and writes its result as Parquet.
 """
 
 __all__ = ["__version__"]
