@@ -1,11 +1,7 @@
 """Connected clusters of frequently co-purchased products.
 
 Products are nodes and frequent pairs (see :func:`shopwright.plans.sales.basket_pairs`) are
-edges. Every node starts with its own id as label; each round, every node takes the
-smallest label among itself and its neighbours, until no label changes. The final label
-is the smallest product id reachable from the node. Each round is two distributed joins
-and one aggregation; the labels are checkpointed to the shared checkpoint folder every
-round, so lineage stays short and a lost executor recomputes one round at most.
+edges; a cluster is named after its smallest product id.
 """
 
 from __future__ import annotations
@@ -13,44 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwright.operators.components import connected_components
 from shopwright.plans.curated import Curated
 from shopwright.plans.sales import basket_pairs
-from shopwright.session import checkpoint_root
-
-MAX_ROUNDS = 100
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component`` for every node of an undirected edge list; component = smallest node id reached."""
-    checkpoint_root(edges.sparkSession)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        updated = (
-            offers.unionByName(labels)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), F.col("n.node") == F.col("o.node"))
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def product_copurchase_components(items: DataFrame) -> DataFrame:

@@ -84,3 +84,9 @@ def test_components_on_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(9, 7), (7, 5), (5, 3), (20, 30), (30, 20)], "src long, dst long")
     got = {r.node: r.component for r in graph.connected_components(edges).collect()}
     assert got == {9: 3, 7: 3, 5: 3, 3: 3, 20: 20, 30: 20}
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 300)], "src long, dst long")
+    got = {r.node: r.component for r in graph.connected_components(chain).collect()}
+    assert got == {i: 1 for i in range(1, 301)}
