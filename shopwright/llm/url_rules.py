@@ -15,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The filter takes at most this many 64-bit words (1 MiB). A longer list gives more false
-#: positives, which the exact join removes.
-MAX_FILTER_WORDS = 1 << 17
+from shopwright.llm.listed_keys import possibly_listed
 
 #: Rules of the crawl: host, path, verdict.
 CRAWL_RULES_SQL = """
@@ -66,22 +64,6 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 1)
 
 
-def filter_bits(key: Column) -> Column:
-    """Four bits of one 64-bit word, placed by a second hash of the key."""
-    spread, bits = F.xxhash64(key, F.lit("bits")), F.lit(0).cast("long")
-    for i in range(4):
-        place = F.shiftright(spread, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return bits
-
-
-def blocked_filter(keys: DataFrame, words: int) -> DataFrame:
-    """One row with the filter's ``words`` 64-bit words as an array, built from the column ``key``."""
-    filled = keys.groupBy(F.pmod(F.xxhash64("key"), F.lit(words)).alias("id")).agg(F.bit_or(filter_bits(F.col("key"))).alias("bits"))
-    every = keys.sparkSession.range(words).join(filled, "id", "left")
-    return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits").alias("words"))
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", default: str = "allow") -> DataFrame:
     """The pages with ``host, path, rule, verdict``; columns of these names are replaced.
 
@@ -99,7 +81,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         F.count(F.lit(1)), F.max(F.size(F.split("host", r"\."))), F.max(F.length("path") - F.length(F.replace("path", F.lit("/"))))
     ).first()
     count, labels, folders = (int(x or 0) for x in sizes)
-    words = min(MAX_FILTER_WORDS, 1 << max(6, (count // 2).bit_length()))
     url = F.col(url_column)
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)})
 
@@ -110,8 +91,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     keys = sites.select("host", "path", F.explode(hosts).alias("site")).select("host", "path", "site", F.explode(paths).alias("stem"))
     keys = keys.select("host", "path", F.concat("site", "stem").alias("key"))
 
-    word = F.get(blocked_filter(listed, words).scalar(), F.pmod(F.xxhash64("key"), F.lit(words)).cast("int"))
-    possible = keys.withColumn("bits", filter_bits(F.col("key"))).where(word.bitwiseAND(F.col("bits")) == F.col("bits"))
+    possible = possibly_listed(keys, listed, count)
     fitting = possible.join(listed, "key").where(F.startswith("path", F.col("rule_path")))
     rule = F.concat("rule_host", "rule_path")
     decided = fitting.groupBy("host", "path").agg(
