@@ -23,12 +23,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
+from shopwright.llm.similar_sets import chunk_of, links_in_groups, links_within, shared_keys
 from shopwright.llm.words import shingle_sets
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir
@@ -36,10 +36,6 @@ from shopwright.session import shared_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 ROWS_PER_BATCH = 256
-#: Shingles a task gathers before it deals them out.
-DEALT_AT_ONCE = 1_500_000
-#: Members of a group compared in one task.
-CHUNK_MEMBERS = 256
 #: A shingle in more texts than this is common. Texts with few common shingles are found without them.
 COMMON = 50
 #: Factors of the hash functions that form groups.
@@ -62,116 +58,6 @@ def first_part(tokens: np.ndarray, percent: int) -> np.ndarray:
     return tokens[: size - least_overlap(size, percent) + shared_at_least(size, percent)] if size else tokens
 
 
-def shared_tokens(texts: DataFrame, percent: int) -> DataFrame:
-    """``token, node, size`` of the shingles in the first parts of at least two different texts; some rows repeat.
-
-    ``texts`` has ``node, text``. Tasks deal out their shingles as packed arrays, one for each
-    range of hashes. A shingle that a task itself finds in several texts is known to be shared:
-    it sends one of them to the shingle's range and passes on the others, so
-    a range gets no more rows of one shingle than there are tasks.
-    """
-    ranges = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = np.uint64((1 << 64) // ranges + 1)
-    known = np.dtype([("token", "u8"), ("node", "i8"), ("size", "u4"), ("texts", "u4")])
-
-    def deal(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        rows = np.concatenate(parts)
-        rows = rows[np.lexsort((rows["node"], rows["token"]))]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows["token"][1:] != rows["token"][:-1]) | (rows["node"][1:] != rows["node"][:-1])
-        rows = rows[new]
-        first = np.ones(len(rows), bool)
-        first[1:] = rows["token"][1:] != rows["token"][:-1]
-        starts = np.flatnonzero(first)
-        rows["texts"][starts] = np.diff(np.append(starts, len(rows)))
-        passed = rows[~first]
-        rows = rows[first]
-        ends = np.searchsorted(rows["token"] // width, np.arange(ranges), "right")
-        dealt = [(i, part.tobytes()) for i, part in enumerate(np.split(rows, ends[:-1])) if len(part)]
-        spread = int(rows["node"][0]) if len(rows) else 0
-        dealt += [((spread + i) % ranges, part.tobytes()) for i, part in enumerate(np.array_split(passed, len(passed) // 20_000 + 1)) if len(part)]
-        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in dealt], pa.int32()), pa.array([x for _, x in dealt], pa.binary())], ["range", "rows"])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_PER_BATCH):
-                batch = whole.slice(start, ROWS_PER_BATCH)
-                for node, tokens in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS), strict=True):
-                    part = np.zeros(len(first_part(tokens, percent)), known)
-                    part["token"], part["node"], part["size"] = tokens[: len(part)], node, len(tokens)
-                    parts.append(part)
-                    held += len(part)
-                    if held > DEALT_AT_ONCE:
-                        yield from deal(parts)
-                        parts, held = [], 0
-        if held:
-            yield from deal(parts)
-
-    def gather(dealt: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([np.frombuffer(x, known) for x in dealt["rows"]])
-        rows = rows[np.lexsort((rows["node"], rows["token"]))]
-        # Shared: known to be in several texts, or next to a row of another text.
-        same = rows["token"][1:] == rows["token"][:-1]
-        other = same & (rows["node"][1:] != rows["node"][:-1])
-        starts = np.flatnonzero(np.append(True, ~same))
-        several = (rows["texts"] > 1) | (rows["texts"] == 0)
-        several[1:] |= other
-        rows = rows[np.repeat(np.maximum.reduceat(several, starts), np.diff(np.append(starts, len(rows))))]
-        return pd.DataFrame({"token": rows["token"].astype("i8"), "node": rows["node"], "size": rows["size"].astype("i8")})
-
-    dealt = texts.select("node", "text").mapInArrow(read, "range int, rows binary")
-    return dealt.groupBy("range").applyInPandas(gather, "token long, node long, size long")
-
-
-def links_within(members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Enough links between the similar sets among the members to connect them."""
-    members = members.drop_duplicates("node")
-    nodes, sets = members["node"].to_numpy(), [np.frombuffer(x, "u8") for x in members["tokens"]]
-    sizes = np.array([len(x) for x in sets], "f8")
-    token, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes.astype("i8"))
-    order = np.argsort(token, kind="stable")
-    token, owner = token[order], owner[order]
-    number = np.cumsum(np.append(False, token[1:] != token[:-1]))
-    several = np.bincount(number)[number] > 1
-    number, owner = np.unique(number[several], return_inverse=True)[1], owner[several]
-    common = np.zeros((len(sets), len(sets)))
-    for start in range(0, int(number.max(initial=-1)) + 1, 4096):
-        low, high = np.searchsorted(number, [start, start + 4096])
-        held = np.zeros((len(sets), 4096), "f4")
-        held[owner[low:high], number[low:high] - start] = 1
-        common += held @ held.T
-    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    # The links of a spanning forest, found by walking from each member not reached yet.
-    left, pairs = np.ones(len(sets), bool), []
-    for root in range(len(sets)):
-        stack = [root] if left[root] else []
-        left[root] = False
-        while stack:
-            at = stack.pop()
-            reached = np.flatnonzero(similar[at] & left)
-            left[reached] = False
-            stack += reached.tolist()
-            pairs += [(nodes[at], nodes[x]) for x in reached]
-    return pd.DataFrame(pairs, columns=["src", "dst"], dtype="int64")
-
-
-def chunk_of(node: Column, members: Column) -> Column:
-    """Which of the chunks of a group with so many members a node belongs to."""
-    return F.pmod(F.xxhash64(node, F.lit("chunk")), F.ceil(members / CHUNK_MEMBERS)).cast("int")
-
-
-def links_in_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents with an equal smallest shingle. All chunks of a large group also hold its first chunk."""
-    keyed = sets.select("node", F.posexplode("groups").alias("grouping", "group"))
-    groups = keyed.groupBy("grouping", "group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    own = chunk_of(F.col("node"), F.col("members"))
-    chunks = F.when(own == 0, F.sequence(F.lit(0), F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int") - 1)).otherwise(F.array(own))
-    placed = keyed.join(groups, ["grouping", "group"]).select("node", "grouping", "group", F.explode(chunks).alias("chunk"))
-    members = placed.join(sets.select("node", "tokens"), "node")
-    return members.groupBy("grouping", "group", "chunk").applyInPandas(lambda rows: links_within(rows, percent), "src long, dst long")
-
-
 def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The links that are missing between groups of linked documents, found by the token-group matrix."""
     linked = connected_components(links)
@@ -208,7 +94,11 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
 def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, component`` of the texts that link with another one; ``texts`` has ``node, text``, and equal texts one node."""
     spark, path = texts.sparkSession, shared_dir(texts.sparkSession, "similar-texts")
-    shared_tokens(texts, percent).write.parquet(f"{path}/shared")
+
+    def first_parts(batch: list[str]) -> list[tuple[np.ndarray, int]]:
+        return [(first_part(tokens, percent), len(tokens)) for tokens in shingle_sets(batch, SHINGLE_WORDS)]
+
+    shared_keys(texts.select("node", "text"), first_parts).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
     # A text whose first part shares too little with all others together has no partner.
@@ -223,7 +113,7 @@ def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
             for start in range(0, whole.num_rows, ROWS_PER_BATCH):
                 batch = whole.slice(start, ROWS_PER_BATCH)
                 sets = shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS)
-                groups = [[int((s * f).min().view("i8")) for f in GROUPINGS] if len(s) else [] for s in sets]
+                groups = [[int((s * f).min().view("i8")) ^ i for i, f in enumerate(GROUPINGS)] if len(s) else [] for s in sets]
                 columns = [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(groups, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "tokens", "groups"])
 
@@ -233,7 +123,7 @@ def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     once.write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    links_in_groups(sets, percent).write.parquet(f"{path}/links")
+    links_in_groups(sets.select("node", F.explode("groups").alias("group")).distinct(), sets.select("node", "tokens"), percent).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     links_between_groups(sets, shared.join(active, "node", "left_semi"), links, percent).write.parquet(f"{path}/more")
     return connected_components(links.union(spark.read.parquet(f"{path}/more")))
