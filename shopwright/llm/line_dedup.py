@@ -11,7 +11,6 @@ Equal lines are one node from the start, so a line on a third of all pages is co
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +55,8 @@ def band_keys(lines: list[str]) -> list[tuple[np.ndarray, int]]:
     return [(own, int(size)) for own, size in zip(keys, sizes, strict=True)]
 
 
-def packed_shingles(lines: pd.Series) -> list[bytes]:
-    codes, sizes = line_shingles(lines.tolist())
+def packed_shingles(lines: list[str]) -> list[bytes]:
+    codes, sizes = line_shingles(lines)
     return [np.unique(part).tobytes() for part in np.split(codes, np.cumsum(sizes)[:-1])]
 
 

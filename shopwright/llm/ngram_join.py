@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import chunk_of, links_in_groups, links_within, shared_keys
+from shopwright.llm.similar_sets import chunk_of, link_groups, links_in_groups, shared_keys
 from shopwright.llm.words import shingle_sets
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir
@@ -88,7 +88,7 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     opened = overlap.where(F.col("tokens") >= F.greatest("bound_a", "bound_b")).select("one", "other").distinct()
     sides = opened.select("one", "other", F.explode(F.array("one", "other")).alias("group"))
     compared = sides.join(grouped.select("node", "group"), "group").join(sets.select("node", "tokens"), "node")
-    return compared.groupBy("one", "other").applyInPandas(lambda rows: links_within(rows, percent), "src long, dst long")
+    return link_groups(compared, ["one", "other"], percent)
 
 
 def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:

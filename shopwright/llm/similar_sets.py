@@ -83,10 +83,46 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
     return dealt.groupBy("range").applyInPandas(gather, "token long, node long, size long")
 
 
-def links_within(members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Enough links between the similar sets among the members to connect them."""
-    members = members.drop_duplicates("node")
-    nodes, sets = members["node"].to_numpy(), [np.frombuffer(x, "u8") for x in members["tokens"]]
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each group in turn, from rows sorted by their first ``keys`` columns of whole numbers."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(i).to_numpy().astype("i8") for i in range(keys)], 1)
+        starts = np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(1)))
+        for start, end in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+            if last is not None and (values[start] != last).any():
+                yield held
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = values[start]
+    if held:
+        yield held
+
+
+def link_groups(members: DataFrame, keys: list[str], percent: int, packed: Callable[[list], list[bytes]] | None = None) -> DataFrame:
+    """``src, dst`` of enough links to connect the similar nodes in each group; ``members`` has ``keys``, ``node`` and ``tokens``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs: list[tuple[int, int]] = []
+        for group in sorted_groups(batches, len(keys)):
+            sets = dict(zip(*([x for part in group for x in part.column(i).to_pylist()] for i in (-2, -1)), strict=True))
+            if len(sets) > 1:
+                tokens = packed(list(sets.values())) if packed else list(sets.values())
+                pairs += links_within(np.array(list(sets), "i8"), [np.frombuffer(x, "u8") for x in tokens], percent)
+        columns = np.array(pairs, "i8").reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], ["src", "dst"])
+
+    return members.select(*keys, "node", "tokens").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "src long, dst long")
+
+
+def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Enough links between the similar sets to connect them. Each set is sorted."""
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return [(nodes[0], nodes[1])] if 100 * both >= percent * (len(sets[0]) + len(sets[1]) - both) else []
     sizes = np.array([len(x) for x in sets], "f8")
     token, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes.astype("i8"))
     order = np.argsort(token, kind="stable")
@@ -112,7 +148,7 @@ def links_within(members: pd.DataFrame, percent: int) -> pd.DataFrame:
             left[reached] = False
             stack += reached.tolist()
             pairs += [(nodes[at], nodes[x]) for x in reached]
-    return pd.DataFrame(pairs, columns=["src", "dst"], dtype="int64")
+    return pairs
 
 
 def chunk_of(node: Column, members: Column) -> Column:
@@ -120,7 +156,7 @@ def chunk_of(node: Column, members: Column) -> Column:
     return F.pmod(F.xxhash64(node, F.lit("chunk")), F.ceil(members / CHUNK_MEMBERS)).cast("int")
 
 
-def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Callable[[pd.Series], list[bytes]] | None = None) -> DataFrame:
+def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Callable[[list], list[bytes]] | None = None) -> DataFrame:
     """Links between similar nodes of the same group. All chunks of a large group also hold its first chunk.
 
     ``keyed`` has distinct ``node, group``. ``sets`` has ``node, tokens``, the sorted
@@ -132,9 +168,4 @@ def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Cal
     chunks = F.when(own == 0, F.sequence(F.lit(0), F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int") - 1)).otherwise(F.array(own))
     placed = keyed.join(groups, "group").select("node", "group", F.explode(chunks).alias("chunk"))
     members = placed.join(sets.select("node", "tokens"), "node")
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node")
-        return links_within(rows.assign(tokens=packed(rows["tokens"])) if packed else rows, percent)
-
-    return members.groupBy("group", "chunk").applyInPandas(link, "src long, dst long")
+    return link_groups(members, ["group", "chunk"], percent, packed)
