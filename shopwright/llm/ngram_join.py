@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
@@ -36,8 +36,9 @@ from shopwright.session import shared_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 ROWS_PER_BATCH = 256
-#: A shingle in more texts than this is common. Texts with few common shingles are found without them.
-COMMON = 50
+#: A shingle in more texts than this is common. Texts are found without their common shingles
+#: unless these are over half of those that similar texts must share.
+COMMON = 200
 #: Factors of the hash functions that form groups.
 GROUPINGS = np.array([1, 0xD6E8FEB86659FD93], "u8")
 
@@ -52,6 +53,16 @@ def shared_at_least(size, percent: int):
     return np.minimum(least_overlap(size, percent), 16 + size // 32)
 
 
+def shared_first(size: Column, percent: int) -> Column:
+    """The same number for a column."""
+    return F.least(F.ceil(size * percent / 100), 16 + F.floor(size / 32))
+
+
+def least_shared(size: Column, percent: int) -> Column:
+    """How many shingles of a first part any similar set must share, when it may be the larger one."""
+    return shared_first(F.ceil(size * percent / 100), percent)
+
+
 def first_part(tokens: np.ndarray, percent: int) -> np.ndarray:
     """As many of the set's first shingles as similar sets must have in common with it, and those that may differ."""
     size = len(tokens)
@@ -68,24 +79,32 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     sets.select("node").join(linked, "node", "left").select("node", own.alias("component"), F.coalesce("group", F.xxhash64("node", F.lit(0))).alias("group")).write.parquet(path)
     grouped = sets.sparkSession.read.parquet(path)
 
-    # Texts with fewer common shingles than they must share are found by their other ones.
+    # Texts of mostly common shingles are compared with each other by all of them, and all
+    # others by their rare ones.
     common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > COMMON).select("token", F.lit(True).alias("common"))
     marked = shared.join(common, "token", "left").withColumn("common", F.coalesce("common", F.lit(False)))
     per_text = marked.groupBy("node").agg(F.sum(F.col("common").cast("int")).alias("n_common"))
-    least = F.least(F.ceil(F.lit(percent) * F.ceil(F.lit(percent) * F.col("size") / 100) / 100), 16 + F.floor(F.ceil(F.lit(percent) * F.col("size") / 100) / 32))
-    marked = marked.join(per_text, "node").join(grouped, "node").withColumn("least", least)
-    mostly_common = F.col("n_common") >= F.col("least")
-    # Among themselves, texts of mostly common shingles are compared by all of them.
-    rare = marked.where("NOT common").select("token", "component", "group", F.lit(False).alias("all"), F.when(mostly_common, 1).otherwise(F.col("least") - F.col("n_common")).alias("bound"))
-    every = marked.where(mostly_common).select("token", "component", "group", F.lit(True).alias("all"), F.col("least").alias("bound"))
-    matrix = rare.union(every).groupBy("all", "token", "component", "group").agg(F.min("bound").alias("bound"))
+    marked = marked.join(per_text, "node").join(grouped, "node").withColumn("mostly", F.col("n_common") * 2 > least_shared(F.col("size"), percent))
+    rare = marked.where("NOT common").select("token", "component", "group", "size", "n_common", "mostly", F.lit(False).alias("all"))
+    every = marked.where("mostly").select("token", "component", "group", "size", F.lit(0).alias("n_common"), F.lit(False).alias("mostly"), F.lit(True).alias("all"))
+    matrix = rare.union(every).groupBy("all", "token", "component", "group").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("n_common").alias("n_common"), F.min("mostly").alias("mostly")
+    )
 
     a, b = matrix.alias("a"), matrix.alias("b")
-    meeting = a.join(b, (F.col("a.all") == F.col("b.all")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component")))
+    same = (F.col("a.all") == F.col("b.all")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
+    near = (F.col("a.largest") * 100 >= F.col("b.smallest") * percent) & (F.col("b.largest") * 100 >= F.col("a.smallest") * percent)
+    meeting = a.join(b, same & near & ~(F.col("a.mostly") & F.col("b.mostly")))
     overlap = meeting.groupBy("a.all", F.col("a.group").alias("one"), F.col("b.group").alias("other")).agg(
-        F.count(F.lit(1)).alias("tokens"), F.min(F.col("a.bound")).alias("bound_a"), F.min(F.col("b.bound")).alias("bound_b")
+        F.count(F.lit(1)).alias("tokens"),
+        F.min(F.col("a.smallest") + F.col("b.smallest")).alias("sizes"),
+        F.max(F.greatest("a.largest", "b.largest")).alias("largest"),
+        F.least(F.max("a.n_common"), F.max("b.n_common")).alias("n_common"),
     )
-    opened = overlap.where(F.col("tokens") >= F.greatest("bound_a", "bound_b")).select("one", "other").distinct()
+    # Similar sets have so many shingles in common, less those behind their first parts and the common ones.
+    all_in_common = F.ceil(F.col("sizes") * percent / (100 + percent))
+    behind = F.ceil(F.col("largest") * percent / 100) - shared_first(F.col("largest"), percent)
+    opened = overlap.where(F.col("tokens") >= all_in_common - behind - F.col("n_common")).select("one", "other").distinct()
     sides = opened.select("one", "other", F.explode(F.array("one", "other")).alias("group"))
     compared = sides.join(grouped.select("node", "group"), "group").join(sets.select("node", "tokens"), "node")
     return link_groups(compared, ["one", "other"], percent)
@@ -102,9 +121,7 @@ def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = spark.read.parquet(f"{path}/shared")
 
     # A text whose first part shares too little with all others together has no partner.
-    size = F.ceil(F.lit(percent) * F.col("size") / 100)
-    enough = F.least(F.ceil(F.lit(percent) * size / 100), 16 + F.floor(size / 32))
-    active = shared.groupBy("node", "size").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= enough).select("node")
+    active = shared.groupBy("node", "size").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least_shared(F.col("size"), percent)).select("node")
     active.write.parquet(f"{path}/active")
     active = spark.read.parquet(f"{path}/active")
 
