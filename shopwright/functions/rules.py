@@ -36,14 +36,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_time(c: Column) -> Column:
+    """Whether the column holds dates or timestamps; known when the query is planned."""
+    return F.typeof(c).isin("timestamp", "timestamp_ntz", "date")
+
+
+def _as_time(c: Column) -> Column:
+    """The value of a date or timestamp column; null for other types."""
+    return F.when(_is_time(c), c.try_cast("timestamp"))
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Text, date or timestamp to a timestamp; unparsable text becomes null.
 
     Text must match one of :data:`TIME_FORMATS` exactly and name a real day and time.
+    Columns that already hold dates or timestamps keep their values, fractions included.
     """
     c = _col(c)
     text = c.cast("string")
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    return F.coalesce(_as_time(c), *[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
 
 
 def is_bad_time_text(c: Column | str) -> Column:
@@ -60,33 +71,40 @@ def calendar_day(c: Column | str) -> Column:
 def floor_div(c: Column | str, divisor: int) -> Column:
     """Exact floor division of a long by a positive integer, as a long.
 
-    Computed in decimals: dividing as doubles would lose the low digits of nanosecond counts.
+    Computed in whole numbers: dividing as doubles would lose the low digits of nanosecond counts.
     """
-    c = _col(c).cast("decimal(20,0)")
-    return F.floor(c / F.lit(divisor).cast("decimal(20,0)")).cast("long")
+    c, k = _col(c).cast("long"), F.lit(divisor).cast("long")
+    return F.call_function("div", c, k) - F.when(c % k < 0, 1).otherwise(0)
 
 
 _PER_SECOND = {"ns": NANOS_PER_SECOND, "us": 1_000_000, "ms": 1_000, "s": 1}
 
 
 def epoch_to_timestamp(c: Column | str, unit: str = "ns") -> Column:
-    """Epoch count to a timestamp keeping microseconds (finer digits floored)."""
+    """Epoch count to a timestamp keeping microseconds (finer digits floored).
+
+    A column that already holds timestamps keeps its values.
+    """
     if unit not in _PER_SECOND:
         raise ValueError(f"unknown epoch unit {unit!r}")
+    c = _col(c)
     if unit == "ns":
-        return F.timestamp_micros(floor_div(c, NANOS_PER_MICRO))
-    if unit == "us":
-        return F.timestamp_micros(_col(c).cast("long"))
-    if unit == "ms":
-        return F.timestamp_millis(_col(c).cast("long"))
-    return F.timestamp_seconds(_col(c).cast("long"))
+        time = F.timestamp_micros(floor_div(c, NANOS_PER_MICRO))
+    elif unit == "us":
+        time = F.timestamp_micros(c.cast("long"))
+    elif unit == "ms":
+        time = F.timestamp_millis(c.cast("long"))
+    else:
+        time = F.timestamp_seconds(c.cast("long"))
+    return F.when(_is_time(c), c.try_cast("timestamp")).otherwise(time)
 
 
 def epoch_to_whole_seconds(c: Column | str, unit: str = "ns") -> Column:
-    """Epoch count to a timestamp floored to whole seconds."""
+    """Epoch count, or a timestamp, to a timestamp floored to whole seconds."""
     if unit not in _PER_SECOND:
         raise ValueError(f"unknown epoch unit {unit!r}")
-    return F.timestamp_seconds(floor_div(c, _PER_SECOND[unit]))
+    c = _col(c)
+    return F.when(_is_time(c), F.date_trunc("second", c.try_cast("timestamp"))).otherwise(F.timestamp_seconds(floor_div(c, _PER_SECOND[unit])))
 
 
 def exact_decimal(c: Column | str, dtype: str = AMOUNT_DECIMAL) -> Column:
@@ -107,7 +125,8 @@ def net_amount(qty: Column | str, price: Column | str, pct: Column | str) -> Col
     """
     product = _col(qty).cast(QUANTITY_DECIMAL) * exact_decimal(price)
     discounted = product * (F.lit(100).cast("decimal(3,0)") - exact_decimal(pct))
-    return F.round(discounted / F.lit(100).cast("decimal(3,0)"), 2).cast("double")
+    # Rounded once, to whole cents, before the percentage is divided out.
+    return F.round(discounted, 0).cast("double") / 100
 
 
 def refund_at_rate(net: Column | str, rate: str = DEFAULT_REFUND_RATE) -> Column:

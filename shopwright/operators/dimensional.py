@@ -2,26 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.calendar import DEFAULT_CALENDAR, Calendar, date_key, date_key_by_lookup
 from shopwright.functions.rules import money_sum, refund_at_rate
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows. Beyond it the frame is
-    returned unhinted and Spark plans a shuffle join.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from shopwright.session import checkpoint_root
 
 
 def attach_date_key(
@@ -69,16 +55,13 @@ def impute_refunds(returns: DataFrame, items: DataFrame, rate: str = "0.95") ->
     return joined.withColumn("refund_amount", filled).drop("__line_net")
 
 
-def attach_campaign(clicks: DataFrame, campaigns: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+def attach_campaign(clicks: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the campaign's ``product_id`` and ``discount_percent`` to each click.
 
     Every campaign row with the click's ``campaign_id`` matches (two rows double a click);
-    campaign dates are not checked; unmatched clicks keep null enrichment. The campaign
-    list is broadcast when its checked size allows.
+    campaign dates are not checked; unmatched clicks keep null enrichment.
     """
     side = campaigns.select("campaign_id", "product_id", "discount_percent")
-    if not clicks.isStreaming:
-        side = bounded_broadcast(side, max_broadcast_rows)
     return clicks.join(side, "campaign_id", "left")
 
 
@@ -99,24 +82,14 @@ def distinct_members(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).where(F.col(col).isNotNull()).distinct()
 
 
-def assign_surrogate_keys(
-    members: DataFrame, order_col: str, key_name: str, single_task_limit: int = 1_000_000
-) -> DataFrame:
+def assign_surrogate_keys(members: DataFrame, order_col: str, key_name: str) -> DataFrame:
     """Number distinct members 1..n in ascending binary string order.
 
-    Up to ``single_task_limit`` members (checked by a bounded count) are numbered by a
-    global ``row_number`` window, which runs in one task over that many short rows. Larger
-    member sets are numbered in parallel: members are range-partitioned and sorted, each
-    partition numbers its rows locally, and a running offset of the per-partition counts
-    (one small row per partition) shifts them to global positions. The locally numbered rows
-    are checkpointed to the shared checkpoint folder first, so both uses read the same rows.
+    Members are range-partitioned and sorted, each partition numbers its rows locally, and a
+    running offset of the per-partition counts (one small row per partition) shifts them to
+    global positions. The locally numbered rows are checkpointed to the shared checkpoint
+    folder first, so both uses read the same rows.
     """
-    if members.limit(single_task_limit + 1).count() <= single_task_limit:
-        window = Window.orderBy(F.col(order_col).asc())
-        return members.select(F.row_number().over(window).cast("int").alias(key_name), F.col(order_col))
-
-    from shopwright.session import checkpoint_root
-
     checkpoint_root(members.sparkSession)
     local = (
         members.select(order_col)
@@ -137,8 +110,3 @@ def assign_surrogate_keys(
     numbered = local.join(F.broadcast(offsets), "__part")
     key = (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("int")
     return numbered.select(key.alias(key_name), F.col(order_col))
-
-
-def key_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the listed columns, for joins that need nothing else."""
-    return df.select(*keys)

@@ -97,31 +97,17 @@ def customer_lifetime_value(orders: DataFrame, returns: DataFrame) -> DataFrame:
 def signup_conversion(customers: DataFrame, orders: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
     """Per sign-up month: sign-ups and those ordering within ``days`` days of signing up.
 
-    Each customer row counts on its own (rows are unique). The order side is joined with
-    its hot guest key split by adaptive skew handling; matches collapse to one flag per
-    customer row before counting.
+    Each customer row counts on its own (rows are unique), once however many orders follow.
     """
-    signed = customers.where(F.col("signup_date").isNotNull()).select(
-        "customer_id", "name", "gender", "date_of_birth", "email", "location", "signup_date"
-    )
-    row_cols = signed.columns
+    month = F.date_format(F.col("signup_date"), "yyyy-MM").alias("signup_month")
+    signed = customers.where(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
     window_end = F.col("signup_date") + F.make_interval(days=F.lit(days))
-    converted_rows = (
-        orders.select(F.col("customer_id"), F.col("order_date"))
-        .join(signed, "customer_id")
-        .where((F.col("order_date") >= F.col("signup_date")) & (F.col("order_date") <= window_end))
-        .select(*[F.col(c).alias(f"__c_{c}") for c in row_cols])
-        .distinct()
-        .withColumn("__converted", F.lit(1))
-    )
-    flagged = signed.join(
-        converted_rows, [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in row_cols], "left"
-    )
-    month = F.date_format(F.col("signup_date"), "yyyy-MM")
-    return flagged.groupBy(month.alias("signup_month")).agg(
-        F.count(F.lit(1)).alias("signups"),
-        F.count(F.col("__converted")).alias("converted"),
-    ).withColumn("rate", F.col("converted") / F.col("signups"))
+    ordered = orders.select(F.col("customer_id").alias("__buyer"), "order_date")
+    soon = (F.col("customer_id") == F.col("__buyer")) & (F.col("order_date") >= F.col("signup_date")) & (F.col("order_date") <= window_end)
+    converted = signed.join(ordered, soon, "left_semi").groupBy(month).agg(F.count(F.lit(1)).alias("converted"))
+    signups = signed.groupBy(month).agg(F.count(F.lit(1)).alias("signups"))
+    counts = signups.join(converted, "signup_month", "left").select("signup_month", "signups", F.coalesce("converted", F.lit(0)).cast("long").alias("converted"))
+    return counts.withColumn("rate", F.col("converted") / F.col("signups"))
 
 
 def run_customer_rfm(spark: SparkSession, root: str) -> DataFrame:

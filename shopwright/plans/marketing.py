@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.rules import clean_label, floor_div
-from shopwright.operators.dimensional import bounded_broadcast
 from shopwright.plans.curated import Curated
 from shopwright.plans.curated_sql import label, with_curated
 
 ATTRIBUTION_DAYS = 7
 CONVERSION_SECONDS = 86_400
-MAX_BROADCAST_CAMPAIGNS = 100_000
 
 
 def _day_span(start: F.Column, end: F.Column) -> F.Column:
@@ -39,7 +37,7 @@ def campaign_performance(campaigns: DataFrame, clicks: DataFrame, items: DataFra
         .groupBy("product_id", F.to_date("order_date").alias("__day"))
         .agg(F.sum("quantity").alias("__units"), F.sum(F.col("net_amount").cast("decimal(38,2)")).alias("__net"))
     )
-    side = bounded_broadcast(camp, MAX_BROADCAST_CAMPAIGNS)
+    side = camp
     in_window = (
         daily_sales.join(side, "product_id")
         .where(
@@ -232,7 +230,7 @@ def campaign_uplift(campaigns: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("product_id", F.to_date("order_date").alias("__day"))
         .agg(F.sum("quantity").alias("__units"), F.sum(F.col("net_amount").cast("decimal(38,2)")).alias("__net"))
     )
-    side = bounded_broadcast(valid, MAX_BROADCAST_CAMPAIGNS)
+    side = valid
     during = (F.col("__day") >= start) & (F.col("__day") <= end)
     before = (F.col("__day") >= F.date_sub(start, F.col("__days"))) & (F.col("__day") < start)
     window = daily.join(side, "product_id").where(during | before)

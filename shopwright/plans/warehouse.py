@@ -18,6 +18,8 @@ The jobs write Parquet datasets and catalog tables:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,18 +28,16 @@ from shopwright.functions.rules import parse_timestamp
 from shopwright.operators.cleaning import conform
 from shopwright.operators.dimensional import (
     assign_surrogate_keys,
-    bounded_broadcast,
     distinct_members,
     keep_known,
     resolve_surrogate,
 )
 from shopwright.plans.curated import Curated
 from shopwright.plans.curated_sql import with_curated
-from shopwright.session import path_exists, use_utc
+from shopwright.session import path_exists, read_note, write_note, use_utc
 from shopwright.sources.raw import RawZone
 
 # Warehouse names are a physical list; beyond this many the id lookup is not broadcast.
-MAX_BROADCAST_WAREHOUSES = 100_000
 
 
 def dim_warehouse(raw_inventory: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def fact_inventory(raw_inventory: DataFrame, warehouses: DataFrame, products: Da
     """Inventory log rows with their warehouse id, for known warehouses and products only."""
     df = raw_inventory.withColumn("last_updated", parse_timestamp("last_updated"))
     df = resolve_surrogate(
-        df, bounded_broadcast(warehouses, MAX_BROADCAST_WAREHOUSES), "warehouse", "warehouse_location", "warehouse_id"
+        df, warehouses, "warehouse", "warehouse_location", "warehouse_id"
     )
     df = keep_known(df, products, "product_id")
     return conform(df, model.FACT_INVENTORY.columns)
@@ -198,6 +198,9 @@ class WarehouseBuild:
         self.raw_root = raw_root or f"{root}/raw"
         self.curated_root = curated_root or f"{root}/curated"
         self.warehouse_root = warehouse_root or f"{root}/warehouse"
+        note = f"{root}/_BUILD"
+        self.build_id = read_note(spark, note) if resume and path_exists(spark, note) else uuid.uuid4().hex
+        write_note(spark, note, self.build_id)
 
     def curated_path(self, name: str) -> str:
         return f"{self.curated_root}/{name}"
@@ -206,7 +209,12 @@ class WarehouseBuild:
         return f"{self.warehouse_root}/{name}"
 
     def _skip(self, path: str) -> bool:
-        return self.resume and is_committed(self.spark, path)
+        """Whether this very build has finished the output; those of earlier builds are made anew."""
+        note = f"{path}/_BUILD"
+        return self.resume and path_exists(self.spark, note) and read_note(self.spark, note) == self.build_id
+
+    def _finish(self, path: str) -> None:
+        write_note(self.spark, f"{path}/_BUILD", self.build_id)
 
     def stage(self, sources: dict[str, DataFrame]) -> DataFrame:
         """Land each source unchanged in the raw zone (document ids dropped)."""
@@ -219,6 +227,7 @@ class WarehouseBuild:
             if name in DOCUMENT_SOURCES and DOCUMENT_ID in df.columns:
                 df = df.drop(DOCUMENT_ID)
             land_raw(df, self.raw_root, name)
+            self._finish(dataset_path(self.raw_root, name))
         from shopwright.sources.raw import read_raw
 
         return row_counts({n: read_raw(self.spark, self.raw_root, n, typed=False) for n in sources}, "dataset")
@@ -229,6 +238,7 @@ class WarehouseBuild:
         for name in SHARED_CURATED:
             if name in names and not self._skip(self.curated_path(name)):
                 write_dataset(first.dataset(name), self.curated_path(name))
+                self._finish(self.curated_path(name))
         shared = {
             n: self.spark.read.parquet(self.curated_path(n))
             for n in SHARED_CURATED
@@ -239,6 +249,7 @@ class WarehouseBuild:
             if name in SHARED_CURATED or self._skip(self.curated_path(name)):
                 continue
             write_dataset(rest.dataset(name), self.curated_path(name))
+            self._finish(self.curated_path(name))
         return row_counts({n: self.spark.read.parquet(self.curated_path(n)) for n in names}, "dataset")
 
     def create_tables(self) -> None:
@@ -249,6 +260,7 @@ class WarehouseBuild:
         if self._skip(self.table_path(name)):
             return
         load_projected(df, f"`{self.database}`.`{name}`")
+        self._finish(self.table_path(name))
 
     def load(self) -> DataFrame:
         """Fill every warehouse table by column name, replacing its contents."""

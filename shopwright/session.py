@@ -110,3 +110,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a file on any Hadoop-compatible store, replacing the last one."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jvm_path, True)
+    out.writeUTF(text)
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_note` has written to ``path``."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    source = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jvm_path)
+    text = source.readUTF()
+    source.close()
+    return text

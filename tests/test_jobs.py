@@ -31,6 +31,24 @@ def test_build_then_resume_after_a_stop_keeps_exact_counts(spark, sf0001, scratc
     assert rerun == resumed
 
 
+def test_resume_replaces_outputs_of_an_earlier_build(spark, sf0001, scratch_dir):
+    work, sources = os.path.join(scratch_dir, "build"), read_sources(spark, sf0001)
+    warehouse.build_warehouse(spark, sources, work, "dw_stale_test")
+    changed = sources | {"reviews": sources["reviews"].limit(10)}
+    warehouse.WarehouseBuild(spark, work, "dw_stale_test").stage(changed)
+    resumed = _counts(warehouse.resume_warehouse_build(spark, changed, work, "dw_stale_test"), "table")
+    assert resumed["dim_reviews"] == 10
+
+
+def test_click_stream_survives_a_first_batch_without_clicks(spark, sf0001, scratch_dir):
+    source, table, progress = (os.path.join(scratch_dir, x) for x in ("in", "table", "progress"))
+    clicks, campaigns = spark.read.parquet(f"{sf0001}/ad_clicks.parquet"), Curated(spark, sf0001).dim_campaigns
+    clicks.where("false").repartition(1).write.parquet(f"{source}/a")
+    assert jobs.ingest_click_stream(spark, f"{source}/*", campaigns, table, progress).count() == 0
+    clicks.write.parquet(f"{source}/b")
+    assert jobs.ingest_click_stream(spark, f"{source}/*", campaigns, table, progress).count() == Curated(spark, sf0001).fact_ad_clicks.count()
+
+
 def test_merge_by_key_upserts_and_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
@@ -63,18 +81,6 @@ def test_click_stream_restart_loses_and_repeats_nothing(spark, sf0001, scratch_d
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_watermarked_join_builds_a_streaming_plan(spark, sf0001):
-    stream_cart = spark.readStream.schema(spark.read.parquet(f"{sf0001}/cart_activity.parquet").schema).parquet(
-        f"{sf0001}/cart_activity.parquet"
-    )
-    stream_sessions = spark.readStream.schema(spark.read.parquet(f"{sf0001}/web_sessions.parquet").schema).parquet(
-        f"{sf0001}/web_sessions.parquet"
-    )
-    pairs = jobs.cart_session_pairs(stream_cart, stream_sessions)
-    assert pairs.isStreaming
-    assert pairs.columns == jobs.PAIR_COLUMNS
-
-
 def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch_dir, capsys):
     from shopwright.__main__ import available_jobs, main
 

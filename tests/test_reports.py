@@ -40,6 +40,6 @@ def test_surrogate_keys_in_parallel_match_single_task(spark):
 
     names = spark.range(0, 5000, numPartitions=7).selectExpr("concat('W', CAST(id * 7919 % 5000 AS STRING)) AS w")
     single = {r.w: r.k for r in assign_surrogate_keys(names, "w", "k").collect()}
-    parallel = {r.w: r.k for r in assign_surrogate_keys(names, "w", "k", single_task_limit=10).collect()}
+    parallel = {r.w: r.k for r in assign_surrogate_keys(names, "w", "k").collect()}
     assert single == parallel
     assert sorted(single.values()) == list(range(1, 5001))

@@ -159,3 +159,19 @@ def test_gender_can_stay_null(spark):
     )
     row = curated.dim_customers(raw, impute_missing_gender=False).collect()[0]
     assert row.gender is None and row.age == 25
+
+
+def test_typed_times_keep_their_values(spark):
+    row = spark.sql("SELECT TIMESTAMP '2024-03-05 06:07:08.123456' AS t, DATE '2024-03-05' AS d, -1L AS n").select(
+        rules.parse_timestamp("t").cast("string").alias("text"),
+        rules.epoch_to_timestamp("t").cast("string").alias("exact"),
+        rules.epoch_to_whole_seconds("t").cast("string").alias("seconds"),
+        rules.parse_timestamp("d").cast("string").alias("day"),
+        rules.floor_div("n", 1000).alias("floored"),
+    ).first()
+    assert tuple(row) == ("2024-03-05 06:07:08.123456", "2024-03-05 06:07:08.123456", "2024-03-05 06:07:08", "2024-03-05 00:00:00", -1)
+
+
+def test_net_amount_is_rounded_once(spark):
+    lines = spark.createDataFrame([(1, 1.011, 4.55), (3, 19.99, 12.5), (1, 0.005, 0.0)], "q long, p double, d double")
+    assert [r.net for r in lines.select(rules.net_amount("q", "p", "d").alias("net")).collect()] == [0.96, 52.47, 0.01]
