@@ -24,7 +24,7 @@ PERCENT = 80
 #: Lines with fewer characters say too little to count as copies, and stay.
 MIN_CHARS = 20
 #: Lines as similar as PERCENT share one of these bands in 99.7 % of all cases, more similar ones nearly always.
-BANDS, BAND_ROWS = 8, 3
+BANDS, BAND_ROWS = 11, 4
 FACTORS = np.random.default_rng(5).integers(1 << 20, 1 << 32, BANDS * BAND_ROWS, "u4") | np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
