@@ -9,9 +9,11 @@ documents with groups of documents, in four steps:
    dealt out. Sets with too few shingles found elsewhere have no partner and are done.
 2. *Groups.* The remaining documents are partitioned into groups of similar ones by their
    smallest shingle, under two hash functions, and linked within each group.
-3. *Token-group matrix.* Each group of linked documents stores the union of its shingles. For two
-   groups, the shingles that both hold bound the overlap of their members.
-4. Only pairs of groups that reach the bound are opened and compared member by member.
+3. *Token-group matrix.* Each group stores the union of its shingles. For two groups, the
+   shingles that both hold bound the overlap of their members. Texts that mostly consist of
+   common shingles but link with none yet, such as filled-in forms, are grouped too.
+4. Only pairs of groups that reach the bound are opened and compared member by member. A
+   large group is compared with many small ones at a time.
 
 Large groups are divided into chunks of bounded size, so no task holds a whole group of
 copies, and documents that are linked already are never compared again across groups.
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import chunk_of, link_groups, links_in_groups, shared_keys
+from shopwright.llm.similar_sets import CHUNK_MEMBERS, chunk_of, link_groups, links_in_groups, shared_keys
 from shopwright.llm.words import shingle_sets
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir
@@ -69,22 +71,51 @@ def first_part(tokens: np.ndarray, percent: int) -> np.ndarray:
     return tokens[: size - least_overlap(size, percent) + shared_at_least(size, percent)] if size else tokens
 
 
+def seated_with_hosts(opened: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``host, table, group``: which groups are compared together, for pairs ``one, other`` of groups.
+
+    The larger group of a pair is the host. Its guests are dealt out to tables of about
+    CHUNK_MEMBERS documents, so a large group is sent once per table, not once per guest.
+    """
+    members = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    sides = opened.select("one", "other", F.explode(F.array("one", "other")).alias("group")).join(members, "group")
+    sized = F.struct("members", "group")
+    pairs = sides.groupBy("one", "other").agg(F.max(sized).alias("host"), F.min(sized).alias("guest"))
+    pairs = pairs.select(F.col("host.group").alias("host"), F.col("guest.group").alias("guest"), "guest.members")
+    tables = pairs.groupBy("host").agg(F.ceil(F.sum("members") / CHUNK_MEMBERS).cast("int").alias("tables"))
+    guests = pairs.join(tables, "host").select("host", F.pmod(F.xxhash64("guest"), F.col("tables")).cast("int").alias("table"), F.col("guest").alias("group"))
+    hosts = tables.select("host", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)).alias("table"), F.col("host").alias("group"))
+    return guests.union(hosts)
+
+
+def packed_sets(texts: list[str]) -> list[bytes]:
+    return [tokens.tobytes() for tokens in shingle_sets(texts, SHINGLE_WORDS)]
+
+
 def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The links that are missing between groups of linked documents, found by the token-group matrix."""
-    linked = connected_components(links)
-    members = linked.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    linked = linked.join(members, "component").select("node", "component", F.xxhash64("component", chunk_of(F.col("node"), F.col("members"))).alias("group"))
-    path = shared_dir(sets.sparkSession, "similar-groups")
-    own = F.coalesce("component", "node")
-    sets.select("node").join(linked, "node", "left").select("node", own.alias("component"), F.coalesce("group", F.xxhash64("node", F.lit(0))).alias("group")).write.parquet(path)
-    grouped = sets.sparkSession.read.parquet(path)
+    spark, path = sets.sparkSession, shared_dir(sets.sparkSession, "similar-groups")
 
     # Texts of mostly common shingles are compared with each other by all of them, and all
     # others by their rare ones.
     common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > COMMON).select("token", F.lit(True).alias("common"))
     marked = shared.join(common, "token", "left").withColumn("common", F.coalesce("common", F.lit(False)))
-    per_text = marked.groupBy("node").agg(F.sum(F.col("common").cast("int")).alias("n_common"))
-    marked = marked.join(per_text, "node").join(grouped, "node").withColumn("mostly", F.col("n_common") * 2 > least_shared(F.col("size"), percent))
+    per_text = marked.groupBy("node", "size").agg(F.sum(F.col("common").cast("int")).alias("n_common"))
+    per_text = per_text.select("node", "n_common", (F.col("n_common") * 2 > least_shared(F.col("size"), percent)).alias("mostly"))
+
+    # Linked texts form a group, and so do unlinked ones of mostly common shingles that have been
+    # compared in one chunk. Any other text is a group of its own.
+    linked = connected_components(links)
+    members = linked.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    linked = linked.join(members, "component").select("node", "component", F.xxhash64("component", chunk_of(F.col("node"), F.col("members"))).alias("linked"))
+    keyed = sets.select("node", F.col("groups")[0].alias("key"))
+    compared = keyed.join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "key").select("node", F.xxhash64("key", chunk_of(F.col("node"), F.col("members"))).alias("chunk"))
+    alone = F.when(F.col("mostly"), F.col("chunk")).otherwise(F.xxhash64("node", F.lit(0)))
+    compared.join(per_text, "node").join(linked, "node", "left").select(
+        "node", "n_common", "mostly", F.coalesce("component", alone).alias("component"), F.coalesce("linked", alone).alias("group")
+    ).write.parquet(path)
+    grouped = spark.read.parquet(path)
+    marked = marked.join(grouped, "node")
     rare = marked.where("NOT common").select("token", "component", "group", "size", "n_common", "mostly", F.lit(False).alias("all"))
     every = marked.where("mostly").select("token", "component", "group", "size", F.lit(0).alias("n_common"), F.lit(False).alias("mostly"), F.lit(True).alias("all"))
     matrix = rare.union(every).groupBy("all", "token", "component", "group").agg(
@@ -105,9 +136,8 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     all_in_common = F.ceil(F.col("sizes") * percent / (100 + percent))
     behind = F.ceil(F.col("largest") * percent / 100) - shared_first(F.col("largest"), percent)
     opened = overlap.where(F.col("tokens") >= all_in_common - behind - F.col("n_common")).select("one", "other").distinct()
-    sides = opened.select("one", "other", F.explode(F.array("one", "other")).alias("group"))
-    compared = sides.join(grouped.select("node", "group"), "group").join(sets.select("node", "tokens"), "node")
-    return link_groups(compared, ["one", "other"], percent)
+    compared = seated_with_hosts(opened, grouped).join(grouped.select("node", "group"), "group").join(sets.select("node", "tokens"), "node")
+    return link_groups(compared, ["host", "table"], percent, packed_sets)
 
 
 def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -125,22 +155,23 @@ def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     active.write.parquet(f"{path}/active")
     active = spark.read.parquet(f"{path}/active")
 
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_BATCH):
                 batch = whole.slice(start, ROWS_PER_BATCH)
                 sets = shingle_sets(batch.column(1).to_pylist(), SHINGLE_WORDS)
                 groups = [[int((s * f).min().view("i8")) ^ i for i, f in enumerate(GROUPINGS)] if len(s) else [] for s in sets]
-                columns = [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(groups, pa.list_(pa.int64()))]
+                columns = [batch.column(0), batch.column(1), pa.array(groups, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "tokens", "groups"])
 
     keys = active.select(F.col("node").alias("key"))
     wanted = possibly_listed(texts.withColumn("key", F.col("node")), keys, active.count()).join(keys, "key", "left_semi")
-    once = wanted.select("node", "text").mapInArrow(read_sets, "node long, tokens binary, groups array<long>").dropDuplicates(["node"])
-    once.write.parquet(f"{path}/sets")
+    # Texts take less room than their sets, so these are made anew where texts are compared.
+    once = wanted.groupBy("node").agg(F.min("text").alias("tokens"))
+    once.mapInArrow(read_groups, "node long, tokens string, groups array<long>").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    links_in_groups(sets.select("node", F.explode("groups").alias("group")).distinct(), sets.select("node", "tokens"), percent).write.parquet(f"{path}/links")
+    links_in_groups(sets.select("node", F.explode("groups").alias("group")).distinct(), sets.select("node", "tokens"), percent, packed_sets).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     links_between_groups(sets, shared.join(active, "node", "left_semi"), links, percent).write.parquet(f"{path}/more")
     return connected_components(links.union(spark.read.parquet(f"{path}/more")))

@@ -33,6 +33,13 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
     width = np.uint64((1 << 64) // ranges + 1)
     known = np.dtype([("token", "u8"), ("node", "i8"), ("size", "u4"), ("texts", "u4")])
 
+    def planes(rows: np.ndarray) -> bytes:
+        # All first bytes, then all second bytes, and so on, which compresses much better.
+        return rows.view("u1").reshape(-1, known.itemsize).T.tobytes()
+
+    def from_planes(data: bytes) -> np.ndarray:
+        return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(known.itemsize, -1).T).view(known).ravel()
+
     def deal(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(parts)
         rows = rows[np.lexsort((rows["node"], rows["token"]))]
@@ -46,9 +53,9 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
         passed = rows[~first]
         rows = rows[first]
         ends = np.searchsorted(rows["token"] // width, np.arange(ranges), "right")
-        dealt = [(i, part.tobytes()) for i, part in enumerate(np.split(rows, ends[:-1])) if len(part)]
+        dealt = [(i, planes(part)) for i, part in enumerate(np.split(rows, ends[:-1])) if len(part)]
         spread = int(rows["node"][0]) if len(rows) else 0
-        dealt += [((spread + i) % ranges, part.tobytes()) for i, part in enumerate(np.array_split(passed, len(passed) // 20_000 + 1)) if len(part)]
+        dealt += [((spread + i) % ranges, planes(part)) for i, part in enumerate(np.array_split(passed, len(passed) // 20_000 + 1)) if len(part)]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in dealt], pa.int32()), pa.array([x for _, x in dealt], pa.binary())], ["range", "rows"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +75,7 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
             yield from deal(parts)
 
     def gather(dealt: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([np.frombuffer(x, known) for x in dealt["rows"]])
+        rows = np.concatenate([from_planes(x) for x in dealt["rows"]])
         rows = rows[np.lexsort((rows["node"], rows["token"]))]
         # Shared: known to be in several texts, or next to a row of another text.
         same = rows["token"][1:] == rows["token"][:-1]
@@ -83,6 +90,23 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
     return dealt.groupBy("range").applyInPandas(gather, "token long, node long, size long")
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; much faster than numpy's own function on short arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def with_packed_sets(batches: Iterator[pa.RecordBatch], packed: Callable[[list], list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, with the set of each text in place of the text, which is the last column."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, ROWS_PER_BATCH):
+            batch = whole.slice(start, ROWS_PER_BATCH)
+            sets = pa.array(packed(batch.column(batch.num_columns - 1).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], batch.schema.names)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.RecordBatch]]:
     """The rows of each group in turn, from rows sorted by their first ``keys`` columns of whole numbers."""
     held: list[pa.RecordBatch] = []
@@ -107,11 +131,10 @@ def link_groups(members: DataFrame, keys: list[str], percent: int, packed: Calla
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
-        for group in sorted_groups(batches, len(keys)):
+        for group in sorted_groups(with_packed_sets(batches, packed) if packed else batches, len(keys)):
             sets = dict(zip(*([x for part in group for x in part.column(i).to_pylist()] for i in (-2, -1)), strict=True))
             if len(sets) > 1:
-                tokens = packed(list(sets.values())) if packed else list(sets.values())
-                pairs += links_within(np.array(list(sets), "i8"), [np.frombuffer(x, "u8") for x in tokens], percent)
+                pairs += links_within(np.array(list(sets), "i8"), [np.frombuffer(x, "u8") for x in sets.values()], percent)
         columns = np.array(pairs, "i8").reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], ["src", "dst"])
 
@@ -121,8 +144,8 @@ def link_groups(members: DataFrame, keys: list[str], percent: int, packed: Calla
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Enough links between the similar sets to connect them. Each set is sorted."""
     if len(sets) == 2:
-        both = len(np.intersect1d(*sets, assume_unique=True))
-        return [(nodes[0], nodes[1])] if 100 * both >= percent * (len(sets[0]) + len(sets[1]) - both) else []
+        union = len(distinct(np.concatenate(sets)))
+        return [(nodes[0], nodes[1])] if 100 * (len(sets[0]) + len(sets[1]) - union) >= percent * union else []
     sizes = np.array([len(x) for x in sets], "f8")
     token, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes.astype("i8"))
     order = np.argsort(token, kind="stable")
