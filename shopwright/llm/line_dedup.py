@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import links_in_groups, shared_keys
+from shopwright.llm.similar_sets import distinct, links_in_groups, shared_keys
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir
 
@@ -57,7 +57,7 @@ def band_keys(lines: list[str]) -> list[tuple[np.ndarray, int]]:
 
 def packed_shingles(lines: list[str]) -> list[bytes]:
     codes, sizes = line_shingles(lines)
-    return [np.unique(part).tobytes() for part in np.split(codes, np.cumsum(sizes)[:-1])]
+    return [distinct(part).tobytes() for part in np.split(codes, np.cumsum(sizes)[:-1])]
 
 
 def document_key(id_column: str, text_column: str) -> Column:
