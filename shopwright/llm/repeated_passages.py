@@ -5,11 +5,10 @@ words in every stretch of 39. Equal passages choose equal positions, and each pa
 or more holds one. Such a passage also covers 19 more words on at least one side of the position, so
 suffixes are dealt out by these 31 words, on either side.
 
-The suffixes that share their words with another document are sorted by the words around
-them. Neighbours in this order are compared, and each match is extended word by word to the
-left and right. Each is also compared with the one in the smallest document, so that all
-others find that they repeat it. Passages of 50 words or more are repeated, and go from
-every document but the first. Equal texts are one text throughout.
+Where few suffixes share their words, each is compared with all others, and each match is extended
+word by word to the left and right. Where many do, every stretch of 50 words around them is hashed, and the
+smallest document of each hash is found, so the work grows with their number and not with its square. Passages
+of 50 words or more are repeated, and go from every document but the first. Equal texts are one text throughout.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import chunk_of, shared_keys
-from shopwright.llm.words import hashed, sequence_hashes
+from shopwright.llm.similar_sets import shared_keys
+from shopwright.llm.words import MIX, hashed, sequence_hashes
 from shopwright.session import shared_dir
 
 PASSAGE_WORDS = 50
@@ -36,8 +35,8 @@ STRETCH = PASSAGE_WORDS - ANCHOR_WORDS + 1
 #: Of the other words of a passage, at least half lie on one side of the anchor.
 SIDE = (PASSAGE_WORDS - ANCHOR_WORDS) // 2
 REACH = PASSAGE_WORDS - ANCHOR_WORDS
-#: Each suffix is compared with so many that follow it.
-NEIGHBOURS = 8
+#: At most so many suffixes of one key are compared one by one.
+FEW = 32
 
 
 def word_hashes(texts: list[str]) -> list[np.ndarray]:
@@ -105,33 +104,25 @@ def run_length(same: np.ndarray) -> np.ndarray:
     return np.where(same.all(1), same.shape[1], same.argmin(1))
 
 
-def compare_neighbours(suffixes: DataFrame) -> DataFrame:
-    """``node, start, length, later`` of repeated stretches; ``later`` is 1 if the other text is in a smaller document.
+def compare_few(suffixes: DataFrame, keys: DataFrame) -> DataFrame:
+    """``node, start, length, later`` of stretches that repeat between suffixes of the same key, of which each has FEW at most.
 
-    Suffixes that share their key with many others are compared in chunks of bounded size, each with the smallest document's.
+    ``later`` is 1 if the other text is in a smaller document.
     """
-    keys = suffixes.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("first_id", "node", "at")).alias("lead")).where("members > 1")
-    leads = F.struct("first_id", "node", "at") == F.col("lead")
-    chunks = F.when(leads, F.sequence(F.lit(0), F.ceil(F.col("members") / 256).cast("int") - 1)).otherwise(F.array(chunk_of(F.col("node"), F.col("members"))))
-    dealt = suffixes.join(keys, "key").select("key", F.explode(chunks).alias("chunk"), (~leads).cast("int").alias("place"), "node", "first_id", "at", "side", "around")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A group may go on in the next batch: its lead and last rows are looked at again.
+        # A key may go on in the next batch: the last rows are looked at again.
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([*held, batch]).combine_chunks()
-            key, chunk, _, node, first_id, at, side = (table.column(i).to_numpy() for i in range(7))
-            around = np.frombuffer(b"".join(table.column(7).to_pylist()), "u4").reshape(len(key), -1)
-            starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (chunk[1:] != chunk[:-1])))
-            lead = np.repeat(starts, np.diff(np.append(starts, len(key))))
+            key, node, first_id, at, side = (table.column(i).to_numpy() for i in range(5))
+            around = np.frombuffer(b"".join(table.column(5).to_pylist()), "u4").reshape(len(key), -1)
             found = [np.zeros((0, 4), "i8")]
-            for step in range(min(NEIGHBOURS, len(key) - 1) + 1):
-                # With step 0, each is compared with its lead.
-                a, b = (lead, np.arange(len(key))) if step == 0 else (np.arange(len(key) - step), np.arange(step, len(key)))
-                near = (lead[a] == lead[b]) & (node[a] != node[b])
-                a, b = a[near], b[near]
+            for step in range(1, min(FEW, len(key))):
+                a = np.flatnonzero((key[:-step] == key[step:]) & (node[:-step] != node[step:]))
+                b = a + step
                 same = (around[a] == around[b]) & (around[a] != 0)
                 open_, other = run_length(same[:, :REACH]), run_length(same[:, REACH:])
                 left, right = np.where(side[a] == 1, [other, open_], [open_, other])
@@ -142,11 +133,76 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
                     found.append(np.stack([node[one], at[one] - left, left + ANCHOR_WORDS + right, later], 1))
             rows = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in range(4)], ["node", "start", "length", "later"])
-            last = max(len(key) - NEIGHBOURS, int(starts[-1]) + 1)
-            held = [x for part in (table.slice(starts[-1], 1), table.slice(last)) for x in part.to_batches()]
+            held = table.slice(max(len(key) - FEW + 1, 0)).to_batches()
 
-    by = ["key", "chunk"]
-    return dealt.repartition(*by).sortWithinPartitions(*by, "place", "around").mapInArrow(compare, "node long, start long, length long, later long")
+    dealt = suffixes.join(keys, "key").select("key", "node", "first_id", "at", "side", "around")
+    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "node long, start long, length long, later long")
+
+
+def growing_hashes(words: np.ndarray) -> np.ndarray:
+    """For each row, the hashes of its first 0, 1, 2 and more words."""
+    out = np.zeros((len(words), words.shape[1] + 1), "u8")
+    for i in range(words.shape[1]):
+        mixed = (out[:, i] ^ words[:, i] ^ np.uint64(i + 1 << 40)) * MIX
+        out[:, i + 1] = mixed ^ mixed >> np.uint64(32)
+    return out
+
+
+def passage_hashes(suffixes: DataFrame) -> DataFrame:
+    """``passage, node, first_id, start`` of every stretch of PASSAGE_WORDS that holds all words of a suffix's key."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 2048):
+                batch = whole.slice(start, 2048)
+                key, at, side = (batch.column(i).to_numpy() for i in (0, 3, 4))
+                around = np.frombuffer(b"".join(batch.column(5).to_pylist()), "u4").reshape(len(key), -1)
+                open_, other = growing_hashes(around[:, :SIDE]), growing_hashes(around[:, REACH:])
+                # So many words lie on the side that the key leaves open, and the others on the key's own.
+                steps = np.arange(SIDE + 1)
+                passages = (open_ * MIX ^ other[:, REACH - steps] ^ key.astype("u8")[:, None]) * MIX
+                inside = (around[:, 2 * REACH - 1 - steps] != 0) & np.hstack([np.ones((len(key), 1), bool), around[:, :SIDE] != 0])
+                row, step = np.nonzero(inside)
+                starts = at[row] - np.where(side[row] == 1, REACH - step, step)
+                columns = [pa.array(passages[row, step].astype("i8")), *(batch.column(i).take(pa.array(row)) for i in (1, 2)), pa.array(starts)]
+                yield pa.RecordBatch.from_arrays(columns, ["passage", "node", "first_id", "start"])
+
+    rows = suffixes.select("key", "node", "first_id", "at", "side", "around")
+    return rows.mapInArrow(read, "passage long, node long, first_id long, start long")
+
+
+def find_among_many(suffixes: DataFrame) -> DataFrame:
+    """The same as :func:`compare_few` for suffixes of keys that any number share."""
+    passages = passage_hashes(suffixes)
+    firsts = passages.groupBy("passage").agg(F.min(F.struct("first_id", "node")).alias("first"), F.min("node").alias("low"), F.max("node").alias("high"))
+    held = passages.join(firsts.where("low != high").select("passage", F.col("first.node").alias("first")), "passage")
+    # One bit for each start of a repeated stretch.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("start", F.lit(64)).cast("int"))
+    later = F.when(F.col("first") != F.col("node"), bit).otherwise(F.lit(0).cast("long"))
+    starts = held.groupBy("node", F.floor(F.col("start") / 64).alias("block")).agg(F.bit_or(bit).alias("every"), F.bit_or(later).alias("later"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, block = (batch.column(i).to_numpy() for i in (0, 1))
+            parts = []
+            for kind in (0, 1):
+                bits = np.ascontiguousarray(batch.column(2 + kind).to_numpy()).view("u1").reshape(-1, 8)
+                edges = np.diff(np.pad(np.unpackbits(bits, axis=1, bitorder="little").astype("i1"), ((0, 0), (1, 1))), axis=1)
+                (row, first), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+                parts.append(np.stack([node[row], block[row] * 64 + first, end - first + PASSAGE_WORDS - 1, np.full(len(row), kind)], 1))
+            rows = np.concatenate(parts)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in range(4)], ["node", "start", "length", "later"])
+
+    return starts.mapInArrow(read, "node long, start long, length long, later long")
+
+
+def repeated_stretches(suffixes: DataFrame) -> DataFrame:
+    """``node, start, length, later`` of all stretches that repeat between the suffixes."""
+    keys = suffixes.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    many = keys.where(F.col("members") > FEW).select("key")
+    few = compare_few(suffixes, keys.where(F.col("members") <= FEW).select("key"))
+    # Suffixes of other keys that the filter lets through do no harm: what they find is true.
+    return few.union(find_among_many(possibly_listed(suffixes, many, many.count())))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -192,7 +248,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     wanted = possibly_listed(texts.withColumn("key", F.col("node")), nodes, nodes.count()).join(nodes, "key", "left_semi")
     once = wanted.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("text").alias("text"))
     shared_suffixes(once, shared).write.parquet(f"{path}/suffixes")
-    compare_neighbours(spark.read.parquet(f"{path}/suffixes")).write.parquet(f"{path}/spans")
+    repeated_stretches(spark.read.parquet(f"{path}/suffixes")).write.parquet(f"{path}/spans")
     spans = spark.read.parquet(f"{path}/spans").groupBy("node").agg(F.collect_set(F.struct("start", "length", "later")).alias("spans"))
     copies = texts.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id")).alias("first")).where("copies > 1")
     found = spans.join(copies, "node", "full")

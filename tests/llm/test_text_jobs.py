@@ -98,6 +98,15 @@ def test_repeated_passages_stay_once(spark):
     assert found[0].text == texts[0] and found[1].text == f"{prose(200, 30)} {prose(300, 40)}" and found[6].text == ""
 
 
+def test_passages_that_begin_alike_in_many_documents(spark):
+    notice = prose(1000, 45)
+    texts = [f"{prose(7 * i, 30)} {notice} {prose(1100 + 10 * (i % 100), 10)} {prose(2200 + 6 * i, 20)}" for i in range(300)]
+    found = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(table(spark, texts)).collect()}
+    assert {i: found[i].passages for i in found} == {i: [(30, 55)] for i in range(300)}
+    assert [found[i].text == texts[i] for i in range(300)] == [True] * 100 + [False] * 200
+    assert all(found[i].text == f"{prose(7 * i, 30)} {prose(2200 + 6 * i, 20)}" for i in range(100, 300))
+
+
 def shingles(text):
     words = (text or "").split()
     size = min(5, len(words))
