@@ -6,6 +6,7 @@ and lines with enough in common are linked. Connected lines form one component,
 only the first occurrence stays: the one in the document with the smallest id.
 
 Equal lines are one node from the start, so a line on a third of all pages is compared once.
+Lines too short for a shingle have no similar ones, only equal ones.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from shopwright.session import shared_dir
 
 SHINGLE_CHARS = 5
 PERCENT = 80
-#: Lines with fewer characters say too little to count as copies, and stay.
-MIN_CHARS = 20
 #: Lines as similar as PERCENT share one of these bands in 99.7 % of all cases, more similar ones nearly always.
 BANDS, BAND_ROWS = 11, 4
 FACTORS = np.random.default_rng(5).integers(1 << 20, 1 << 32, BANDS * BAND_ROWS, "u4") | np.uint32(1)
@@ -44,7 +43,7 @@ def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_keys(lines: list[str]) -> list[tuple[np.ndarray, int]]:
-    """The keys of each line's bands, and the number of its shingles. Lines have at least MIN_CHARS characters."""
+    """The keys of each line's bands, and the number of its shingles. Lines have at least SHINGLE_CHARS bytes."""
     codes, sizes = line_shingles(lines)
     starts = np.cumsum(sizes) - sizes
     mixed = (codes * MIX >> np.uint64(32)).astype("u4")
@@ -66,15 +65,16 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc, doc_id, place, node, line`` of the lines that are long enough; case and outer white space don't count."""
+    """``doc, doc_id, place, node, line`` of the lines that are not blank; case and outer spaces don't count."""
     split = docs.select(document_key(id_column, text_column).alias("doc"), F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("place", "line"))
-    split = split.withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= MIN_CHARS)
+    split = split.withColumn("line", F.lower(F.trim("line"))).where(F.col("line").rlike(r"[^ \t-\r]"))
     return split.select("doc", "doc_id", "place", F.xxhash64("line").alias("node"), "line")
 
 
 def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, component`` of the lines that are similar to another one."""
     spark, path = lines.sparkSession, shared_dir(lines.sparkSession, "similar-lines")
+    lines = lines.where(F.octet_length("line") >= SHINGLE_CHARS)
     shared_keys(lines.select("node", F.col("line").alias("text")), band_keys).select("node", F.col("token").alias("group")).distinct().write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
     keys = shared.select(F.col("node").alias("key")).distinct()
@@ -88,7 +88,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """The documents without lines that occur before, with ``n_lines`` and ``n_dropped``.
 
     A line occurs before if it or a similar one is in a document with a smaller id, or
-    earlier in the same one; null ids come first. Lines of fewer than 20 characters stay.
+    earlier in the same one; null ids come first. Blank lines stay.
     Null and empty texts stay as they are, with no lines dropped. Rows that repeat both id and
     text count as one document and change alike. Other columns are kept, but for columns
     named ``n_lines`` and ``n_dropped``, which are replaced.

@@ -85,10 +85,16 @@ def test_repeated_lines_stay_once(spark):
     line = "This line of the page footer is the same on every single page of the site"
     texts = [f"{prose(0, 9)}\n{line}", f"{prose(50, 9)}\n{line.replace('single ', 'singl ')}\nshort", line.upper(), None, "", "short"]
     left = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table(spark, texts).selectExpr("*", "'x' AS n_lines")).collect()}
-    assert [left[i].text for i in range(6)] == [texts[0], f"{prose(50, 9)}\nshort", "", None, "", "short"]
+    assert [left[i].text for i in range(6)] == [texts[0], f"{prose(50, 9)}\nshort", "", None, "", ""]
     assert line_dedup.drop_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_short_lines_stay_once_and_blank_ones_always(spark):
+    texts = ["Home\n\nOK\n你好\n \t", "home \n\nok\nNo\n \t\r", "你好\n\nHomes and gardens\nno"]
+    left = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert left == {0: (texts[0], 0), 1: ("\nNo\n \t\r", 2), 2: ("\nHomes and gardens", 2)}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(1000, 60)
     texts = [f"{prose(0, 80)} {passage}", f"{prose(200, 30)} {passage} {prose(300, 40)}", prose(500, 200), None, "", f"{prose(700, 30)} {prose(1000, 45)}", prose(500, 200)]
