@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import distinct, links_in_groups, shared_keys
+from shopwright.llm.similar_sets import distinct, links_across_chunks, links_in_groups, shared_keys
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir
 
@@ -79,9 +79,12 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = spark.read.parquet(f"{path}/shared")
     keys = shared.select(F.col("node").alias("key")).distinct()
     wanted = possibly_listed(lines.select("node", "line", F.col("node").alias("key")), keys, keys.count()).join(keys, "key", "left_semi")
-    texts = wanted.groupBy("node").agg(F.min("line").alias("tokens"))
+    wanted.groupBy("node").agg(F.min("line").alias("tokens")).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
     links_in_groups(shared, texts, percent, packed_shingles).write.parquet(f"{path}/links")
-    return connected_components(spark.read.parquet(f"{path}/links"))
+    links = spark.read.parquet(f"{path}/links")
+    links_across_chunks(shared, texts, links, percent, packed_shingles).write.parquet(f"{path}/more")
+    return connected_components(links.union(spark.read.parquet(f"{path}/more")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:

@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.operators.components import connected_components
+from shopwright.session import shared_dir
+
 #: Keys a task gathers before it deals them out.
 DEALT_AT_ONCE = 1_500_000
 #: Members of a group compared in one task.
@@ -192,3 +195,44 @@ def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Cal
     placed = keyed.join(groups, "group").select("node", "group", F.explode(chunks).alias("chunk"))
     members = placed.join(sets.select("node", "tokens"), "node")
     return link_groups(members, ["group", "chunk"], percent, packed)
+
+
+def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
+    """The links that :func:`links_in_groups` can miss: between nodes in different chunks of a large group.
+
+    Similar sets share one of their rarest members, whatever else they hold. So the nodes of large groups that
+    ``links`` leave in several components are grouped anew by these, and all of such a group are compared,
+    except for the largest component with itself.
+    """
+    spark, path = keyed.sparkSession, shared_dir(keyed.sparkSession, "across-chunks")
+    large = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CHUNK_MEMBERS).select("group")
+    placed = keyed.join(large, "group").join(connected_components(links), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
+    placed.join(several, "group").select("node", "component").distinct().join(sets.select("node", "tokens"), "node").write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in with_packed_sets(batches, packed):
+            held = [np.frombuffer(x, "i8") for x in batch.column(2).to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(held)), [len(x) for x in held]))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(held))], ["node", "component", "token"])
+
+    tokens = nodes.select("node", "component", "tokens").mapInArrow(read, "node long, component long, token long")
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times"), (F.min("component") != F.max("component")).alias("open"))
+    ordered = tokens.join(counts, "token").groupBy("node", "component").agg(F.sort_array(F.collect_list(F.struct("times", "token", "open"))).alias("all"))
+    size = F.size("all")
+    rarest = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    ordered.select("node", "component", F.explode(rarest).alias("one")).where("one.open").select("node", "component", F.col("one.token").alias("group")).write.parquet(f"{path}/rarest")
+    rare = spark.read.parquet(f"{path}/rarest")
+
+    # Of each group, the chunks of the largest component come after those of all others, and only meet these.
+    per_component = rare.groupBy("group", "component").agg(F.count(F.lit(1)).alias("members"))
+    groups = per_component.groupBy("group").agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("members")).where("members > main.members")
+    half = CHUNK_MEMBERS // 2
+    groups = groups.select("group", F.col("main.component").alias("main"), F.ceil((F.col("members") - F.col("main.members")) / half).cast("int").alias("others"), F.ceil(F.col("main.members") / half).cast("int").alias("mains"))
+    is_main, spread = F.col("component") == F.col("main"), F.xxhash64("node", F.lit("chunk"))
+    own = F.when(is_main, F.col("others") + F.pmod(spread, F.col("mains"))).otherwise(F.pmod(spread, F.col("others"))).cast("int")
+    met = F.sequence(F.lit(0), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))
+    pairs = rare.join(groups, "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
+    members = pairs.select("group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node").join(nodes.select("node", "tokens"), "node")
+    return link_groups(members, ["group", "low", "high"], percent, packed)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -95,6 +96,16 @@ def test_short_lines_stay_once_and_blank_ones_always(spark):
     assert left == {0: (texts[0], 0), 1: ("\nNo\n \t\r", 2), 2: ("\nHomes and gardens", 2)}
 
 
+def test_similar_lines_of_one_large_group_all_meet(spark, monkeypatch):
+    def one_band(lines):
+        return [(np.ones(1, "u8"), len(line)) for line in lines]
+
+    monkeypatch.setattr(line_dedup, "band_keys", one_band)
+    texts = [f"your parcel with {prose(6 * (i % 400), 6)} is on its way{'.' * (i // 400)}" for i in range(800)]
+    left = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert left == {i: i // 400 for i in range(800)}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(1000, 60)
     texts = [f"{prose(0, 80)} {passage}", f"{prose(200, 30)} {passage} {prose(300, 40)}", prose(500, 200), None, "", f"{prose(700, 30)} {prose(1000, 45)}", prose(500, 200)]
