@@ -123,10 +123,14 @@ def net_amount(qty: Column | str, price: Column | str, pct: Column | str) -> Col
 
     ``pct`` is a percentage and is not clamped; arithmetic is exact, rounding half up.
     """
-    product = _col(qty).cast(QUANTITY_DECIMAL) * exact_decimal(price)
-    discounted = product * (F.lit(100).cast("decimal(3,0)") - exact_decimal(pct))
-    # Rounded once, to whole cents, before the percentage is divided out.
-    return F.round(discounted, 0).cast("double") / 100
+
+    def cents(qty_type: str, price_type: str, pct_type: str) -> Column:
+        left = F.lit(100).cast("decimal(3,0)") - _col(pct).try_cast(pct_type)
+        # Rounded once, to whole cents, before the percentage is divided out.
+        return F.round(_col(qty).try_cast(qty_type) * _col(price).try_cast(price_type) * left, 0)
+
+    # The first product keeps all twelve decimals; larger values than it holds keep six.
+    return F.coalesce(cents("decimal(12,0)", "decimal(14,6)", "decimal(9,6)"), cents(QUANTITY_DECIMAL, AMOUNT_DECIMAL, AMOUNT_DECIMAL)).cast("double") / 100
 
 
 def refund_at_rate(net: Column | str, rate: str = DEFAULT_REFUND_RATE) -> Column:

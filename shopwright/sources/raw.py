@@ -90,11 +90,17 @@ def scan_parquet_typed(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def read_raw(spark: SparkSession, root: str, name: str, typed: bool = True) -> DataFrame:
-    """One raw dataset; document and workbook sources use their declared schema if ``typed``."""
+    """One raw dataset; document and workbook sources use their declared schema if ``typed``.
+
+    Times staged as timestamps, as exports with real dates give them, stay timestamps.
+    """
     path = dataset_path(root, name)
-    if typed and name in DECLARED_SCHEMAS:
-        return scan_parquet_typed(spark, path, DECLARED_SCHEMAS[name])
-    return scan_parquet(spark, path)
+    stored = scan_parquet(spark, path)
+    if not typed or name not in DECLARED_SCHEMAS:
+        return stored
+    times = {f.name: f.dataType for f in stored.schema if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    declared = [T.StructField(f.name, times.get(f.name, f.dataType)) for f in DECLARED_SCHEMAS[name]]
+    return scan_parquet_typed(spark, path, T.StructType(declared))
 
 
 class RawZone:

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.sources.raw import DOCUMENT_SOURCES, RAW_TABLES, dataset_path, scan_parquet
+from shopwright.sources.csv import CAMPAIGNS_CSV_SCHEMA, read_csv
+from shopwright.sources.documents import read_documents
+from shopwright.sources.raw import (
+    CART_ACTIVITY_SCHEMA,
+    CSV_SOURCES,
+    DOCUMENT_SOURCES,
+    RAW_TABLES,
+    WORKBOOK_SOURCES,
+    dataset_path,
+    scan_parquet,
+)
+from shopwright.sources.workbooks import read_workbooks
 
 DOCUMENT_ID = "_id"
 RAW_DATABASE = "raw"
@@ -61,17 +73,35 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_raw_tables(spark: SparkSession, root: str, names=RAW_TABLES, database: str = RAW_DATABASE) -> list[str]:
-    """Register each raw dataset under ``root`` as an external catalog table, replacing any old one."""
+    """Register each raw dataset under ``root`` as an external catalog table, replacing any old one.
+
+    A table has every column that any of its files has, null where a file lacks it; all footers are read in a
+    distributed job. Nanosecond times, which Spark has no type for, are read as whole numbers.
+    """
     ensure_database(spark, database)
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     registered = []
     for name in names:
         path = dataset_path(root, name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.option("mergeSchema", True).parquet(path).schema)
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet LOCATION '{path}'")
         registered.append(f"{database}.{name}")
     return registered
 
 
+def filled_columns(spark: SparkSession, root: str, names=RAW_TABLES, database: str = RAW_DATABASE) -> DataFrame:
+    """Register raw datasets and report each column's type and how many rows have a value: dataset, column, type, filled."""
+    register_raw_tables(spark, root, names, database)
+    parts = []
+    for name in names:
+        table = spark.table(f"`{database}`.`{name}`")
+        counts = table.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in table.columns])
+        each = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(kind).alias("type"), F.col(f"`{c}`").alias("filled")) for c, kind in table.dtypes])
+        parts.append(counts.select(F.lit(name).alias("dataset"), F.inline(each)))
+    return reduce(DataFrame.union, parts)
+
+
 def discover_schemas(spark: SparkSession, root: str, names=RAW_TABLES, database: str = RAW_DATABASE) -> DataFrame:
     """Register every raw dataset and list its columns: dataset, column, position, type.
 
@@ -119,11 +149,19 @@ def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, root, name, typed=False) for name in RAW_TABLES}
 
 
-def run_stage_raw_sources(spark: SparkSession, root: str, raw_zone: str | None = None) -> DataFrame:
-    """Stage the sources under ``root`` into ``raw_zone`` (a new shared folder by default)."""
-    from shopwright.session import shared_dir
-
-    return stage_raw(read_sources(spark, root), raw_zone or shared_dir(spark, "raw-zone"))
+def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The shop's sources, each read from its own kind of file: documents, CSV lists, workbooks or Parquet extracts."""
+    found = {}
+    for name, path in paths.items():
+        if name in DOCUMENT_SOURCES:
+            found[name] = read_documents(spark, path)
+        elif name in CSV_SOURCES:
+            found[name] = read_csv(spark, path, CAMPAIGNS_CSV_SCHEMA)
+        elif name in WORKBOOK_SOURCES:
+            found[name] = read_workbooks(spark, path, CART_ACTIVITY_SCHEMA)
+        else:
+            found[name] = scan_parquet(spark, path)
+    return found
 
 
 def run_discover_raw_schemas(spark: SparkSession, root: str, raw_zone: str | None = None) -> DataFrame:

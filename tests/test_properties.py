@@ -16,7 +16,7 @@ line = st.tuples(
     st.integers(min_value=-5, max_value=2000),
     st.integers(min_value=0, max_value=5_000_000),
     st.integers(min_value=0, max_value=3),
-    st.integers(min_value=-10, max_value=150),
+    st.decimals(min_value=-10, max_value=150, places=4),
 )
 
 

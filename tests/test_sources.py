@@ -36,6 +36,25 @@ def test_documents_union_fields_and_unwrap(spark, scratch_dir):
     assert dict(inferred.dtypes)["click_id"] == "bigint" and dict(inferred.dtypes)["ad_platform"] == "string"
 
 
+def test_documents_keep_text_as_text(spark, scratch_dir):
+    # made-up documents whose text looks like other types, in files that differ in fields
+    docs = [
+        {"code": "00123", "day": "2024-01-01", "at": {"$date": "2024-01-02T03:04:05.678Z"}, "n": 1, "price": 2, "note": '{"$oid": "x"}'},
+        {"code": "7", "at": {"$date": {"$numberLong": "1704164645678"}}, "n": {"$numberLong": "2"}, "price": 2.5, "flag": True, "none": None},
+    ]
+    for i, doc in enumerate(docs):
+        with open(os.path.join(scratch_dir, f"{i}.json"), "w") as fh:
+            fh.write(json.dumps(doc))
+    found = documents.read_documents(spark, scratch_dir)
+    types = {"at": "timestamp", "code": "string", "day": "string", "flag": "boolean", "n": "bigint", "none": "string", "note": "string", "price": "double"}
+    assert dict(found.dtypes) == types
+    rows = sorted(found.withColumn("at", found["at"].cast("string")).collect(), key=lambda r: r.n)
+    assert [tuple(r) for r in rows] == [
+        ("2024-01-02 03:04:05.678", "00123", "2024-01-01", None, 1, None, '{"$oid": "x"}', 2.0),
+        ("2024-01-02 03:04:05.678", "7", None, True, 2, None, None, 2.5),
+    ]
+
+
 def test_csv_quotes_and_empty_fields(spark, scratch_dir):
     path = os.path.join(scratch_dir, "c.csv")
     with open(path, "w") as fh:
@@ -51,6 +70,27 @@ def test_csv_quotes_and_empty_fields(spark, scratch_dir):
     ]
 
 
+def test_csv_records_do_not_depend_on_how_files_are_divided(spark, scratch_dir):
+    # made-up texts with line breaks, commas and quotes; some records are longer than a block
+    texts = ["a\nb", 'say "x", y', "\n\n", "plain", None, "00123", " é \r\n end", "long\n" * 60, '"', "🙂,\r", "x" * 300] * 7
+    quoted = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    for name, end in [("unix", "\n"), ("windows", "\r\n")]:
+        os.makedirs(os.path.join(scratch_dir, name))
+        for part in range(2):
+            with open(os.path.join(scratch_dir, name, f"{part}.csv"), "w", newline="", encoding="utf-8") as fh:
+                fh.write(end.join(["id,text,extra", *(f"{2 * i + part},{quoted(t)},z" for i, t in enumerate(texts))]) + end * part)
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("id", T.LongType()), T.StructField("absent", T.LongType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97b", "1000b", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            for name in ("unix", "windows"):
+                found = csv_source.read_csv(spark, os.path.join(scratch_dir, name), schema).collect()
+                assert sorted(found, key=lambda r: r.id) == [(t, 2 * i + part, None) for i, t in enumerate(texts) for part in range(2)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def _workbook(rows_xml: str, shared: list[str]) -> bytes:
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
