@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwright.session import shared_dir
+
 
 def top_k_with_ties(
     df: DataFrame,
@@ -55,3 +57,22 @@ def trailing_mean_by_day(daily: DataFrame, day_col: str, value_col: str, days: i
         *[daily[c] for c in daily.columns],
         (F.col("__s").cast("double") / F.col("__n")).alias(out),
     )
+
+
+def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], out: str = "position") -> DataFrame:
+    """Number the rows of every group 1, 2, 3 and so on in the order of ``order_cols``, however large a group is.
+
+    Rows are cut into sorted ranges by group and order, so a large group spans many tasks. Each range
+    numbers its rows by itself; the counts of a group's earlier ranges, one small row per range and group, move them
+    on. The sorted rows are stored in the shared folder first, so both steps read the same ranges. Columns of
+    ``group_cols`` hold no nulls.
+    """
+    keys = [*group_cols, *order_cols]
+    path = shared_dir(df.sparkSession, "numbered")
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges.withColumns({"__range": F.spark_partition_id(), "__place": F.monotonically_increasing_id()}).write.parquet(f"{path}/rows")
+    rows = df.sparkSession.read.parquet(f"{path}/rows")
+    counts = rows.groupBy(*group_cols, "__range").agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__first"))
+    earlier = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    moves = counts.select(*group_cols, "__range", (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__move"))
+    return rows.join(moves, [*group_cols, "__range"]).withColumn(out, F.col("__place") + F.col("__move")).drop("__range", "__place", "__move")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwright.plans.curated_sql import with_curated
 from shopwright.plans.warehouse import Warehouse
+from shopwright.sources.raw import dataset_path, scan_parquet
 
 COVER_WINDOW_START = 20241204
 COVER_WINDOW_END = 20241231
@@ -86,6 +87,55 @@ def stock_cover_days(snapshot: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def stock_reorder_alerts(snapshot: DataFrame, items: DataFrame, terms: DataFrame) -> DataFrame:
+    """Products whose stock in a warehouse runs out before their supplier can deliver.
+
+    Demand is shared equally among a product's warehouses. Stock and demand are compared in whole numbers.
+    """
+    demand = stock_cover_days(snapshot, items).where("units_28d > 0").select("product_id", "units_28d", F.col("daily_units").alias("__daily"))
+    shares = snapshot.groupBy("product_id").agg(F.count(F.lit(1)).alias("__warehouses"))
+    supply = terms.select("product_id", "supplier", "lead_time_days")
+    rows = snapshot.join(demand.join(shares, "product_id").join(supply, "product_id"), "product_id")
+    short = F.col("stock_quantity") * COVER_WINDOW_DAYS * F.col("__warehouses") < F.col("lead_time_days") * F.col("units_28d")
+    daily = F.col("__daily") / F.col("__warehouses")
+    return rows.where(short).select(
+        "product_id", "warehouse_id", "supplier", "stock_quantity", daily.alias("daily_units"), (F.col("stock_quantity") / daily).alias("cover_days"), "lead_time_days"
+    )
+
+
+STOCK_FROM, STOCK_UNTIL = "2022-01-01", "2025-01-01"
+DAY_MICROS = 86_400_000_000
+
+
+def stockout_days(inventory: DataFrame, since: str = STOCK_FROM, until: str = STOCK_UNTIL) -> DataFrame:
+    """Per product, warehouse and year: days with known stock, days out of stock, and stretches without stock.
+
+    A log row holds until the next one of its product and warehouse, and the last one until the end.
+    """
+    keys = ["product_id", "warehouse_id"]
+    first, end = (F.unix_micros(F.lit(day).cast("timestamp")) for day in (since, until))
+    at_once = inventory.where("stock_quantity IS NOT NULL AND last_updated IS NOT NULL").groupBy(*keys, "last_updated").agg(F.max("stock_quantity").alias("stock"))
+    in_time = Window.partitionBy(*keys).orderBy("last_updated")
+    out = F.col("stock") <= 0
+    begins = out & ~F.coalesce(F.lag(out).over(in_time), F.lit(False))
+    held = at_once.select(
+        *keys,
+        out.alias("out"),
+        F.sum(begins.cast("int")).over(in_time).alias("stretch"),
+        F.greatest(F.unix_micros("last_updated"), first).alias("start"),
+        F.least(F.coalesce(F.lead(F.unix_micros("last_updated")).over(in_time), end), end).alias("stop"),
+    ).where("start < stop")
+    year_of = lambda c: F.year(F.timestamp_micros(c))
+    years = held.withColumn("year", F.explode(F.sequence(year_of(F.col("start")), year_of(F.col("stop") - 1))))
+    new_year = lambda y: F.unix_micros(F.make_timestamp(y, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+    spent = F.least("stop", new_year(F.col("year") + 1)) - F.greatest("start", new_year(F.col("year")))
+    return years.groupBy(*keys, "year").agg(
+        (F.sum(spent) / DAY_MICROS).alias("known_days"),
+        (F.sum(F.when(F.col("out"), spent).otherwise(0)) / DAY_MICROS).alias("out_days"),
+        F.countDistinct(F.when(F.col("out"), F.col("stretch"))).alias("outages"),
+    )
+
+
 def run_carrier_performance(spark: SparkSession, root: str) -> DataFrame:
     """Delivery performance per carrier and year."""
     return carrier_performance(Warehouse(spark, root).dim_shipments)
@@ -108,6 +158,17 @@ def run_stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
     return stock_cover_days(latest_inventory_snapshot(w.fact_inventory), w.fact_order_items)
 
 
+def run_stock_reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Products to reorder per warehouse, by the suppliers' lead times stored beside the raw datasets."""
+    w = Warehouse(spark, root)
+    return stock_reorder_alerts(latest_inventory_snapshot(w.fact_inventory), w.fact_order_items, scan_parquet(spark, dataset_path(root, "supply_terms")))
+
+
+def run_stockout_days(spark: SparkSession, root: str) -> DataFrame:
+    """Time out of stock per product, warehouse and year."""
+    return stockout_days(Warehouse(spark, root).fact_inventory)
+
+
 CARRIER_PERFORMANCE_SQL = with_curated("""
 SELECT carrier, CAST(year(shipment_date) AS INTEGER) AS year, COUNT(*) AS shipments,
        COUNT(*) FILTER (WHERE shipment_status = 'Delivered') AS delivered,
@@ -146,3 +207,27 @@ SELECT st.product_id, st.stock, CAST(coalesce(u.units, 0) AS BIGINT) AS units_28
        CASE WHEN coalesce(u.units, 0) <> 0 THEN st.stock / (coalesce(u.units, 0) / 28) END AS cover_days
 FROM st LEFT JOIN u ON st.product_id = u.product_id
 """)
+
+STOCK_REORDER_ALERTS_SQL = with_curated(_SNAPSHOT + """
+, u AS (SELECT product_id, SUM(quantity) AS units FROM fact_order_items
+        WHERE date_key BETWEEN 20241204 AND 20241231 GROUP BY 1),
+  n AS (SELECT product_id, COUNT(*) AS warehouses FROM snapshot GROUP BY 1)
+SELECT s.product_id, s.warehouse_id, t.supplier, s.stock_quantity, u.units / 28 / n.warehouses AS daily_units,
+       s.stock_quantity / (u.units / 28 / n.warehouses) AS cover_days, t.lead_time_days
+FROM snapshot s JOIN u USING (product_id) JOIN n USING (product_id) JOIN supply_terms t USING (product_id)
+WHERE u.units > 0 AND s.stock_quantity * 28 * n.warehouses < t.lead_time_days * u.units
+""")
+
+STOCKOUT_DAYS_SQL = with_curated("""
+, logs AS (SELECT product_id, warehouse_id, last_updated AS t, MAX(stock_quantity) <= 0 AS is_out FROM fact_inventory
+           WHERE stock_quantity IS NOT NULL AND last_updated IS NOT NULL GROUP BY 1, 2, 3),
+  held AS (SELECT *, coalesce(lead(t) OVER w, TIMESTAMP '2025-01-01') AS until,
+                  row_number() OVER w - row_number() OVER (PARTITION BY product_id, warehouse_id, is_out ORDER BY t) AS stretch
+           FROM logs WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY t)),
+  cut AS (SELECT h.*, y.year, epoch_us(least(until, make_timestamp(y.year + 1, 1, 1, 0, 0, 0)))
+                              - epoch_us(greatest(t, make_timestamp(y.year, 1, 1, 0, 0, 0))) AS spent
+          FROM held h JOIN (SELECT unnest([2022, 2023, 2024]) AS year) y ON TRUE)
+SELECT product_id, warehouse_id, CAST(year AS INTEGER) AS year, SUM(spent) / 86400000000 AS known_days,
+       coalesce(SUM(spent) FILTER (WHERE is_out), 0) / 86400000000 AS out_days, COUNT(DISTINCT stretch) FILTER (WHERE is_out) AS outages
+FROM cut WHERE spent > 0 GROUP BY 1, 2, 3
+""")

@@ -19,6 +19,7 @@ The jobs write Parquet datasets and catalog tables:
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -281,6 +282,15 @@ class WarehouseBuild:
             {name: self.spark.table(f"`{self.database}`.`{name}`") for name in model.WAREHOUSE_TABLES}, "table"
         )
 
+    def dated_counts(self) -> DataFrame:
+        """Each warehouse table's rows, and those with a date key; null for tables without one."""
+        parts = []
+        for name, spec in model.WAREHOUSE_TABLES.items():
+            dated = F.count("date_key") if "date_key" in spec.column_names else F.lit(None).cast("bigint")
+            stored = self.spark.table(f"`{self.database}`.`{name}`")
+            parts.append(stored.agg(F.count(F.lit(1)).alias("rows"), dated.alias("dated_rows")).select(F.lit(name).alias("table"), "*"))
+        return reduce(DataFrame.unionByName, parts)
+
     def run(self, sources: dict[str, DataFrame]) -> DataFrame:
         """Stage, curate and load in dependency order; the row count of every warehouse table."""
         self.stage(sources)

@@ -48,9 +48,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+_OWN_FOLDERS: set[str] = set()
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`shared_dir` has named in this process; any other path is refused."""
+    if path not in _OWN_FOLDERS:
+        raise ValueError(f"{path} isn't a folder of this run")
+    _OWN_FOLDERS.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def build_session(
