@@ -46,7 +46,7 @@ from shopwright.operators.dimensional import (
     impute_refunds,
     order_totals,
 )
-from shopwright.session import use_utc
+from shopwright.session import shared_dir, use_utc
 from shopwright.sources.raw import RawZone
 
 DEFAULT_BIRTH_DATE = "2000-01-01"
@@ -273,16 +273,27 @@ class Curated:
         return getattr(self, name)
 
 
+def write_curated(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write one curated dataset, replacing the last copy; the commit marker appears only on success.
+
+    Tasks write in parallel; ``single_file=True`` funnels the rows through one task to get
+    one output file, for consumers that need it (it does not scale and is off by default).
+    """
+    out = df.repartition(1) if single_file else df
+    out.write.mode("overwrite").parquet(path)
+    return path
+
+
 def _job(name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return Curated(spark, root).dataset(name)
+        path = f"{shared_dir(spark, 'curated')}/{name}"
+        return spark.read.parquet(write_curated(Curated(spark, root).dataset(name), path))
 
     run.__name__ = f"run_{name}"
-    run.__doc__ = f"The curated ``{name}`` dataset of the raw zone at ``root``."
+    run.__doc__ = f"Write the curated ``{name}`` dataset of the raw zone at ``root`` to a new shared folder, and read it back."
     return run
 
 
-run_dim_date = _job("dim_date")
 run_fact_order_items = _job("fact_order_items")
 run_fact_orders = _job("fact_orders")
 run_dim_products = _job("dim_products")

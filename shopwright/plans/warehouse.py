@@ -33,13 +33,11 @@ from shopwright.operators.dimensional import (
     keep_known,
     resolve_surrogate,
 )
-from shopwright.plans.curated import Curated
+from shopwright.plans.curated import Curated, write_curated
 from shopwright.plans.curated_sql import with_curated
-from shopwright.session import path_exists, read_note, write_note, use_utc
+from shopwright.session import path_exists, read_note, shared_dir, use_utc, write_note
 from shopwright.sources.raw import RawZone
 
-# Warehouse names are a physical list; beyond this many the id lookup is not broadcast.
-
 
 def dim_warehouse(raw_inventory: DataFrame) -> DataFrame:
     """Distinct non-null warehouse names, numbered 1..n in binary string order."""
@@ -85,17 +83,6 @@ class Warehouse(Curated):
         return self.dataset(name)
 
 
-def run_dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Warehouse ids of the raw zone at ``root``."""
-    use_utc(spark)
-    return dim_warehouse(RawZone(spark, root)["inventory_logs"])
-
-
-def run_fact_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Inventory facts of the raw zone at ``root``."""
-    return Warehouse(spark, root).fact_inventory
-
-
 def row_counts(tables: dict[str, DataFrame], label: str = "table") -> DataFrame:
     """One row per named table with its row count, computed on the executors.
 
@@ -118,20 +105,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_curated(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write one curated dataset, replacing the last copy; the commit marker appears only on success.
-
-    Tasks write in parallel; ``single_file=True`` funnels the rows through one task to get
-    one output file, for consumers that need it (it does not scale and is off by default).
-    """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").parquet(path)
-    return path
-
-
-write_dataset = write_curated
-
-
 def create_warehouse(spark: SparkSession, database: str, location: str) -> list[str]:
     """Create the warehouse database and its fourteen typed tables under ``location``.
 
@@ -238,7 +211,7 @@ class WarehouseBuild:
         first = Curated(self.spark, self.raw_root)
         for name in SHARED_CURATED:
             if name in names and not self._skip(self.curated_path(name)):
-                write_dataset(first.dataset(name), self.curated_path(name))
+                write_curated(first.dataset(name), self.curated_path(name))
                 self._finish(self.curated_path(name))
         shared = {
             n: self.spark.read.parquet(self.curated_path(n))
@@ -249,7 +222,7 @@ class WarehouseBuild:
         for name in names:
             if name in SHARED_CURATED or self._skip(self.curated_path(name)):
                 continue
-            write_dataset(rest.dataset(name), self.curated_path(name))
+            write_curated(rest.dataset(name), self.curated_path(name))
             self._finish(self.curated_path(name))
         return row_counts({n: self.spark.read.parquet(self.curated_path(n)) for n in names}, "dataset")
 
@@ -326,15 +299,11 @@ def resume_warehouse_build(spark: SparkSession, sources: dict[str, DataFrame], w
 
 def run_curate_all(spark: SparkSession, root: str) -> DataFrame:
     """Curate the raw zone at ``root`` into a new shared folder."""
-    from shopwright.session import shared_dir
-
     return curate_all(spark, root, shared_dir(spark, "curated"))
 
 
 def run_load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Curate the raw zone at ``root``, then create and load a warehouse from it."""
-    from shopwright.session import shared_dir
-
     base = shared_dir(spark, "load")
     curate_all(spark, root, f"{base}/curated")
     return load_warehouse(spark, f"{base}/curated", root, f"{base}/warehouse")
@@ -342,12 +311,33 @@ def run_load_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Build a warehouse from the sources stored under ``root`` in a new shared folder."""
-    from shopwright.session import shared_dir
     from shopwright.sources.staging import read_sources
 
     return build_warehouse(spark, read_sources(spark, root), shared_dir(spark, "build"))
 
 
+def _load_inventory(spark: SparkSession, root: str) -> str:
+    """Load the two tables made from the inventory log into a new warehouse; its database."""
+    path = shared_dir(use_utc(spark), "inventory")
+    database = path.rsplit("/", 1)[1].replace("-", "_")
+    create_warehouse(spark, database, path)
+    load_projected(dim_warehouse(RawZone(spark, root)["inventory_logs"]), f"`{database}`.`dim_warehouse`")
+    return database
+
+
+def run_dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse ids of the raw zone at ``root`` and read the table back."""
+    return spark.table(f"`{_load_inventory(spark, root)}`.`dim_warehouse`")
+
+
+def run_fact_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Load the inventory facts of the raw zone at ``root`` and read the table back."""
+    table = f"`{_load_inventory(spark, root)}`.`fact_inventory`"
+    warehouses = spark.table(table.replace("fact_inventory", "dim_warehouse"))
+    load_projected(Warehouse(spark, root, overrides={"dim_warehouse": warehouses}).fact_inventory, table)
+    return spark.table(table)
+
+
 def _count_sql(names, label: str) -> str:
     return "\nUNION ALL\n".join(f"SELECT '{n}' AS \"{label}\", COUNT(*) AS rows FROM {n}" for n in names)
 

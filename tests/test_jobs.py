@@ -81,6 +81,19 @@ def test_click_stream_restart_loses_and_repeats_nothing(spark, sf0001, scratch_d
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_session_join_finds_late_pairs_after_an_empty_start(spark, sf0001, scratch_dir):
+    cart, sessions = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("cart_activity", "web_sessions"))
+    folder = lambda name: os.path.join(scratch_dir, name)
+    cart.write.parquet(folder("cart/a"))
+    sessions.where("false").repartition(1).write.parquet(folder("sessions/a"))
+    join = lambda: jobs.join_cart_sessions(spark, folder("cart/*"), folder("sessions/*"), folder("work"))
+    assert join().count() == 0
+    sessions.write.parquet(folder("sessions/b"))
+    found, expected = join(), jobs.session_pairs(cart, sessions)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+    assert join().count() == found.count()
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch_dir, capsys):
     from shopwright.__main__ import available_jobs, main
 
