@@ -1,70 +1,131 @@
 """Language identification by prediction by partial matching.
 
-For each language, a tree of byte contexts holds how often each byte follows the last two
-bytes, the last byte, or any byte. A byte's probability comes from the longest context in
-which it was seen; each shorter step is paid for with the context's escape probability. The
-statistics are frozen after training, so the code length of every (two bytes, next byte)
-is computed once per language, and a text's exact code length is a sum of lookups. The language
-that codes the whole text in the fewest bits wins.
+For each language, a tree of byte contexts holds how often each byte follows the last four bytes, the last three,
+and so on down to none. A byte's probability comes from the longest context in which it was seen; each shorter step is
+paid for with the context's escape probability. Branches seen only once are pruned, so contexts are as long as the
+language's texts support. The statistics are frozen after training, so a text's exact code length is a
+sum of lookups. The language that codes the whole text in the fewest bits wins.
+
+The trees of all languages are stored together, level by level, as sorted arrays of byte sequences.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Texts a language is learned from, at most.
+#: About so many texts of each language are learned from.
 TRAINING_DOCS = 1000
-#: Bytes told apart; rarer ones share one symbol.
-SYMBOLS = 96
-LETTER = re.compile(r"[^\W\d_]")
+#: Bytes in the longest context.
+DEPTH = 4
+#: Longer sequences than two bytes are kept if seen so often.
+LEAST_SEEN = 2
 UNKNOWN = "und"
 ROWS_PER_BATCH = 256
+#: Bytes scored at once; longer texts are scored in stretches.
+STRETCH = 2_000_000
+#: Bits for a byte that no context has seen.
+NEW_BYTE = 8.0
+
+
+def sequences(data: np.ndarray) -> np.ndarray:
+    """Each byte after the first DEPTH together with the DEPTH bytes before it, as one number."""
+    found = np.zeros(max(len(data) - DEPTH, 0), "u8")
+    for i in range(DEPTH + 1):
+        found = found << np.uint64(8) | data[i : i + len(found)]
+    return found
+
+
+def last_bytes(found: np.ndarray, count: int) -> np.ndarray:
+    return found & np.uint64((1 << 8 * count) - 1)
+
+
+def places(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted numbers hold the asked ones, and whether they do."""
+    at = np.minimum(np.searchsorted(known, asked), max(len(known) - 1, 0))
+    return at, known[at] == asked if len(known) else np.zeros(len(asked), bool)
+
+
+@dataclass
+class Level:
+    """Contexts of one length: code lengths of the sequences seen, and of escapes, one column per language."""
+
+    seen: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
 @dataclass
 class LanguageModel:
-    """``symbol`` numbers the bytes; ``bits`` has the code length by (two symbols, next symbol) and language."""
+    """The context trees of some languages, from contexts of no bytes to those of DEPTH bytes."""
 
     languages: list[str]
-    symbol: np.ndarray
-    bits: np.ndarray
+    levels: list[Level] = field(default_factory=list)
+
+    def code(self, found: np.ndarray) -> np.ndarray:
+        """Bits to code the last byte of each sequence after the bytes before it."""
+        bits, left = np.zeros((len(found), len(self.languages)), "f4"), np.arange(len(found))
+        for size, level in reversed(list(enumerate(self.levels))):
+            at, known = places(level.seen, last_bytes(found[left], size + 1))
+            bits[left[known]] += level.bits[at[known]]
+            left = left[~known]
+            at, known = places(level.contexts, last_bytes(found[left] >> np.uint64(8), size))
+            bits[left[known]] += level.escapes[at[known]]
+        bits[left] += NEW_BYTE
+        return bits
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits to code each text, one column per language."""
-        joined = np.frombuffer(b"".join(b"  " + t for t in texts), "u1")
-        starts = np.cumsum([0] + [len(t) + 2 for t in texts[:-1]])
-        rows = trigrams(self.symbol[joined])
         total = np.zeros((len(texts), len(self.languages)))
-        full = np.array([len(t) > 0 for t in texts])
-        for k in range(len(self.languages)):
-            bits = self.bits[k][rows]
-            bits[starts[1:] - 1] = bits[starts[1:] - 2] = 0  # across two texts
-            total[full, k] = np.add.reduceat(bits, starts[full], dtype="f8") if full.any() else 0
+        held: list[tuple[int, np.ndarray]] = []
+
+        def add() -> None:
+            sizes = np.array([len(part) for _, part in held])
+            found, where = np.unique(np.concatenate([part for _, part in held]), return_inverse=True)
+            sums = np.add.reduceat(self.code(found)[where], np.cumsum(sizes) - sizes, 0, "f8")
+            np.add.at(total, [i for i, _ in held], sums)
+            held.clear()
+
+        size = 0
+        for i, text in enumerate(texts):
+            data = np.frombuffer(b" " * DEPTH + text, "u1")
+            for start in range(0, len(text), STRETCH):
+                held.append((i, sequences(data[start : start + STRETCH + DEPTH])))
+                size += len(held[-1][1])
+                if size >= STRETCH:
+                    add()
+                    size = 0
+        if held:
+            add()
         return total
 
 
-def trigrams(symbols: np.ndarray) -> np.ndarray:
-    """The number of each three symbols in a row; at the end, two places are filled up."""
-    s = np.append(symbols, [0, 0]).astype("i4")
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
-
-
-def code_table(counts: np.ndarray) -> np.ndarray:
-    """Code lengths in bits from the counts of (two symbols, next symbol) of one language."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in (counts.sum((0, 1)), counts.sum(0), counts):
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        known = np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / known, 1.0)
-        chance = np.where(seen > 0, seen / known, escape * chance)
-    return -np.log2(chance).astype("f4").ravel()
+def grow_trees(languages: list[str], lang: np.ndarray, size: np.ndarray, found: np.ndarray, counts: np.ndarray) -> LanguageModel:
+    """The model from how often each language has each sequence of ``size`` bytes and one more; ``lang`` numbers the languages."""
+    model = LanguageModel(languages)
+    below, chance_below = np.zeros(1, "u8"), np.full((1, len(languages)), 2.0**-NEW_BYTE)
+    for length in range(DEPTH + 1):
+        own = size == length
+        seen, where = np.unique(found[own], return_inverse=True)
+        if not len(seen):
+            break
+        times = np.zeros((len(seen), len(languages)))
+        times[where, lang[own]] = counts[own]
+        contexts, first, group = np.unique(seen >> np.uint64(8), return_index=True, return_inverse=True)
+        total, kinds = np.add.reduceat(times, first), np.add.reduceat((times > 0).astype("f8"), first)
+        whole = np.maximum(total + kinds, 1)
+        escape = np.where(total > 0, kinds / whole, 1.0)
+        shorter = chance_below[np.searchsorted(below, last_bytes(seen, length))] if length else chance_below
+        chance = np.where(times > 0, times / whole[group], escape[group] * shorter)
+        model.levels.append(Level(seen, -np.log2(chance).astype("f4"), contexts, -np.log2(escape).astype("f4")))
+        below, chance_below = seen, chance
+    return model
 
 
 def as_bytes(text: str) -> bytes:
@@ -73,53 +134,34 @@ def as_bytes(text: str) -> bytes:
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", max_docs: int = TRAINING_DOCS, order_column: str = "doc_id") -> LanguageModel:
-    """Learn from up to ``max_docs`` texts of each language, chosen by a hash of ``order_column``.
+    """Learn from about ``max_docs`` texts of each language, chosen by a hash of ``order_column``.
 
-    Rows without text or language are left out. The byte counts are summed by Spark; what
-    reaches the driver is at most one count for each three symbols and language.
+    Rows without text or language are left out. Spark sums the counts; what reaches the driver is at most
+    one count for each sequence that a language has repeated.
     """
     rows = docs.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select(F.col(order_column).alias("id"), F.col(lang_column).alias("lang")).withColumn("place", place).where(F.col("place") <= max_docs)
-    chosen = chosen.select("id").distinct()
-    sample = rows.join(chosen, rows[order_column] == chosen["id"], "left_semi").select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
+    rows = rows.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"), F.pmod(F.xxhash64(order_column), F.lit(1 << 30)).alias("draw"))
+    # One row per language.
+    shares = rows.groupBy("lang").agg((F.lit(float(max_docs << 30)) / F.count(F.lit(1))).alias("share"))
+    sample = rows.join(F.broadcast(shares), "lang").where("draw < share").select("lang", "text")
 
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = np.bincount(np.frombuffer(as_bytes(text), "u1"), minlength=256)
-                totals[lang] = totals.get(lang, 0) + counts
-        for lang, counts in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * 256), pa.array(range(256), pa.int64()), pa.array(counts, pa.int64())], ["lang", "gram", "n"])
-
-    def summed(count) -> list:
-        return sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 0").collect()
-
-    by_byte = np.zeros(256, "i8")
-    for row in summed(count_bytes):
-        by_byte[row.gram] += row.n
-    symbol = np.zeros(256, "i4")
-    frequent = [b for b in np.argsort(-by_byte, kind="stable")[: SYMBOLS - 1] if by_byte[b]]
-    symbol[frequent] = np.arange(1, len(frequent) + 1)
-
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            texts: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                grams = trigrams(symbol[np.frombuffer(b"  " + as_bytes(text), "u1")])[:-2]
-                totals.setdefault(lang, np.zeros(SYMBOLS**3, "i8"))
-                np.add.at(totals[lang], grams, 1)
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(counts[seen])], ["lang", "gram", "n"])
+                texts.setdefault(lang, []).append(sequences(np.frombuffer(b" " * DEPTH + as_bytes(text), "u1")))
+            for lang, parts in texts.items():
+                whole = np.concatenate(parts)
+                for size in range(DEPTH + 1):
+                    found, times = np.unique(last_bytes(whole, size + 1), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), size)), pa.array(found.view("i8")), pa.array(times)], ["lang", "size", "found", "n"])
 
-    tables: dict[str, np.ndarray] = {}
-    for row in summed(count_trigrams):
-        tables.setdefault(row.lang, np.zeros(SYMBOLS**3, "i8"))[row.gram] = row.n
-    languages = sorted(tables)
-    bits = np.stack([code_table(tables[lang].reshape([SYMBOLS] * 3)) for lang in languages]) if languages else np.zeros((0, SYMBOLS**3), "f4")
-    return LanguageModel(languages, symbol, bits)
+    counts = sample.mapInArrow(count, "lang string, size long, found long, n long").groupBy("lang", "size", "found").agg(F.sum("n").alias("n"))
+    table = counts.where((F.col("size") < 2) | (F.col("n") >= LEAST_SEEN)).toArrow()
+    languages = sorted(set(table["lang"].unique().to_pylist()))
+    number = {lang: i for i, lang in enumerate(languages)}
+    lang = np.array([number[x] for x in table["lang"].to_pylist()], "i8")
+    return grow_trees(languages, lang, table["size"].to_numpy(), table["found"].to_numpy().astype("u8"), table["n"].to_numpy())
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -128,7 +170,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
     ``score`` is the winner's share of probability, given the code lengths and equally
     likely languages. Texts that are null or have no letter are ``und`` with score 0, as is
     every text when the model knows no language. Equal code lengths go to the first
-    language in alphabetical order.
+    language in alphabetical order. Repeated rows are all returned, an empty table gives no
+    rows, and other columns, whatever their names, are not read.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +180,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
                 batch = whole.slice(first, ROWS_PER_BATCH)
                 texts = batch.column(1).to_pylist()
                 lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                known = [i for i, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
+                known = [i for i, t in enumerate(texts) if t and model.languages and any(map(str.isalpha, t))]
                 if known:
                     bits = model.code_lengths([as_bytes(texts[i]) for i in known])
                     best = bits.argmin(1)

@@ -4,7 +4,7 @@ Every document is tokenized and closed with an end token, then cut along the bin
 representation of its length: as many pieces of the maximum length as fit, then one piece
 for each remaining binary digit, longest first. A piece is a sequence of its own, so no
 sequence crosses documents and none needs padding; training batches are drawn from one
-length bucket at a time (:func:`write_buckets`).
+length bucket at a time, as each length is stored in a folder of its own.
 
 The work is one pass over the documents without a shuffle.
 """
@@ -21,21 +21,35 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from shopwright.session import shared_dir
 
 #: How the vocabulary's training split text into pieces before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between two letters always starts a new piece, so long texts may be cut there.
 SAFE_CUT = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
 CUT_CHARS = 1_000_000
+#: The fast encoder can't take longer runs of white space.
+LONG_BLANK = re.compile(r"\s{20000}")
 ROWS_PER_BATCH = 256
 END_TOKEN = 0
 
 
-def load_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-level BPE encoding of a rank file (base64 token and rank per line)."""
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class Encoder:
+    """Token ids as the tokenizer of a folder's 50k byte-level vocabulary gives them, from its much faster rank file."""
+
+    def __init__(self, folder: str):
+        self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {token.content: number for number, token in self.whole.get_added_tokens_decoder().items()}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={t: r for t, r in ranks.items() if t.decode("utf-8", "replace") not in special}, special_tokens=special)
+
+    def encode(self, text: str) -> list[int]:
+        if LONG_BLANK.search(text):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all")
 
 
 def stretches(text: str) -> Iterator[str]:
@@ -47,9 +61,9 @@ def stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+def token_ids(encoder: Encoder, text: str | None) -> np.ndarray:
     """The ids of a text and the end token; a null text counts as empty."""
-    ids = [np.array(encoding.encode_ordinary(part), "<u4") for part in stretches(text or "")]
+    ids = [np.array(encoder.encode(part), "<u4") for part in stretches(text or "")]
     return np.concatenate([*ids, np.array([END_TOKEN], "<u4")])
 
 
@@ -61,12 +75,12 @@ def binary_lengths(total: int, max_tokens: int) -> list[int]:
 
 def pack_documents(
     docs: DataFrame,
-    ranks_path: str,
+    tokenizer_dir: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     max_tokens: int = 1024,
 ) -> DataFrame:
-    """One row per sequence: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
+    """One row per sequence: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``, stored by length in the shared folder.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers, ``start`` counts
     the document's ids before the sequence and ``doc_tokens`` all its ids with the end
@@ -80,13 +94,13 @@ def pack_documents(
         raise ValueError("max_tokens must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encoder = Encoder(tokenizer_dir)
         for whole in batches:
             for first in range(0, whole.num_rows, ROWS_PER_BATCH):
                 batch = whole.slice(first, ROWS_PER_BATCH)
                 row, start, length, total, ids = [], [], [], [], []
                 for i, text in enumerate(batch.column(1).to_pylist()):
-                    tokens, at = token_ids(encoding, text), 0
+                    tokens, at = token_ids(encoder, text), 0
                     for size in binary_lengths(len(tokens), max_tokens):
                         row.append(i)
                         start.append(at)
@@ -99,9 +113,10 @@ def pack_documents(
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     pieces = rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
-    return pieces.select(
-        "doc_id", "start", "length", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids"
-    )
+    path = shared_dir(docs.sparkSession, "sequences")
+    write_buckets(pieces.withColumn("sequence_id", F.monotonically_increasing_id()), path)
+    stored = docs.sparkSession.read.schema("doc_id long, start long, doc_tokens long, ids binary, sequence_id long, length long").parquet(path)
+    return stored.select("doc_id", "start", "length", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "ids")
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
@@ -109,12 +124,12 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
-def default_ranks() -> str:
-    """The rank file of the 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_tokenizer() -> str:
+    """The folder of vocabularies that ``TOKENIZER_DIR`` names."""
+    return os.environ["TOKENIZER_DIR"]
 
 
 def run_pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of up to 1024 tokens, with a checksum of each sequence's ids."""
-    packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"), default_ranks())
+    packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"), default_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,10 +26,9 @@ def table(spark, texts, columns="doc_id long, text string"):
 
 
 def test_packing_covers_every_token(spark):
-    texts = [prose(0, 900), None, "", "It's 12 o'clock\n\n  now <|endoftext|> ½ ñandú 漢字", "a" * 3000]
-    rows = packing.pack_documents(table(spark, texts), packing.default_ranks()).collect()
+    texts = [prose(0, 900), None, "", " " * 300_000 + "x\n", "It's 12 o'clock\n\n  now <|endoftext|> ½ ñandú 漢字", "a" * 3000]
+    rows = packing.pack_documents(table(spark, texts), packing.default_tokenizer()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = b"".join(bytes(r.ids) for r in own)
@@ -38,7 +39,7 @@ def test_packing_covers_every_token(spark):
 
 
 def test_long_texts_are_tokenized_in_stretches(monkeypatch):
-    encoding, text = packing.load_encoding(packing.default_ranks()), prose(0, 500)
+    encoding, text = packing.Encoder(packing.default_tokenizer()), prose(0, 500)
     whole = packing.token_ids(encoding, text)
     monkeypatch.setattr(packing, "CUT_CHARS", 100)
     assert len(list(packing.stretches(text))) > 5
@@ -48,7 +49,7 @@ def test_long_texts_are_tokenized_in_stretches(monkeypatch):
 def test_languages_are_told_apart(spark):
     english, german = "the cat and the dog went to the old house by the river", "der hund und die katze gingen zum alten haus an den fluss"
     learn = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate([(english, "en"), (german, "de"), (None, "en"), ("x", None)] * 5)], "doc_id long, text string, lang string")
-    asked = table(spark, ["the river and the cat", "der alte hund und das haus", None, "", "12 !"])
+    asked = table(spark, ["the river and the cat", "der alte hund und das haus", None, "", "½ 12² !"])
     found = {r.doc_id: r for r in language.predict_languages(asked, language.fit_languages(learn)).collect()}
     assert [found[i].lang_pred for i in range(5)] == ["en", "de", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())
@@ -56,6 +57,39 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.predict_languages(asked, unlearned).collect()} == {"und"}
 
 
+def test_code_lengths_equal_a_plain_context_tree(monkeypatch):
+    texts = {"en": [b"the cat and the hat", b"that cat"], "de": [b"der hut und der hund", "über".encode()]}
+    counts = {lang: Counter() for lang in texts}
+    for lang, own in texts.items():
+        for text in own:
+            padded = b" " * language.DEPTH + text
+            for i in range(language.DEPTH, len(padded)):
+                counts[lang].update(padded[i - size : i + 1] for size in range(language.DEPTH + 1))
+    counts = {lang: {k: n for k, n in c.items() if len(k) < 3 or n >= language.LEAST_SEEN} for lang, c in counts.items()}
+
+    def plain(lang: str, context: bytes, byte: int) -> float:
+        following = {k[-1]: n for k, n in counts[lang].items() if k[:-1] == context}
+        total = sum(following.values()) + len(following)
+        if byte in following:
+            return following[byte] / total
+        shorter = plain(lang, context[1:], byte) if context else 1 / 256
+        return shorter * (len(following) / total if following else 1)
+
+    rows = [(i, len(k) - 1, int.from_bytes(k), n) for i, lang in enumerate(("de", "en")) for k, n in counts[lang].items()]
+    model = language.grow_trees(["de", "en"], *(np.array(c, t) for c, t in zip(zip(*rows, strict=True), ("i8", "i8", "u8", "i8"), strict=True)))
+    asked = [b"the hund", b"", b"xyz", b"that hut over there" * 9]
+    expected = [[-sum(math.log2(plain(lang, (b" " * language.DEPTH + t)[i : i + language.DEPTH], b)) for i, b in enumerate(t)) for lang in ("de", "en")] for t in asked]
+    assert np.allclose(model.code_lengths(asked), expected, rtol=1e-5)
+    monkeypatch.setattr(language, "STRETCH", 7)
+    assert np.allclose(model.code_lengths(asked), expected, rtol=1e-5)
+
+
+def test_held_out_texts_get_their_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
+    found = language.run_predict_languages(spark, sf001).where("held_out").join(docs.where("lang IS NOT NULL"), "doc_id").collect()
+    assert len(found) > 100 and sum(r.lang_pred == r.lang for r in found) >= 0.98 * len(found)
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Test numbers from public documentation and made-up names.
     texts = ["jo.7@example.com paid with 4111 1111 1111 1111", "card 4111111111111111, not 4111111111111112", "born 1980-12-25 at 10.0.0.1", None, "", "DE89370400440532013000"]
@@ -161,5 +195,5 @@ def test_quality_without_contrast_is_constant(labels):
 
 
 def test_checksum_of_a_sequence_is_native(spark):
-    row = packing.pack_documents(table(spark, ["hello"]), packing.default_ranks()).selectExpr("ids", "crc32(ids) AS c").first()
+    row = packing.pack_documents(table(spark, ["hello"]), packing.default_tokenizer()).selectExpr("ids", "crc32(ids) AS c").first()
     assert row.c == zlib.crc32(bytes(row.ids))
