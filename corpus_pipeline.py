@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.llm.decontamination import remove_contaminated
 from shopwright.llm.line_dedup import drop_repeated_lines
 from shopwright.llm.ngram_join import keep_one_of_similar
-from shopwright.llm.packing import default_ranks, pack_documents
+from shopwright.llm.packing import default_tokenizer, pack_documents
 from shopwright.llm.quality import fit_quality, keep_good
 from shopwright.session import shared_dir
 
@@ -40,7 +40,7 @@ def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of up to 1024 tokens."""
-    return pack_documents(docs, default_ranks())
+    return pack_documents(docs, default_tokenizer())
 
 
 STAGES = [
