@@ -11,10 +11,11 @@ a local-mode session without the setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,6 +68,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table, and read it back so that later steps start from there.
+
+    Spark keeps the shuffle files of finished steps until the driver collects its garbage, which a driver with
+    little to do puts off for long. Doing so here frees the executors' disks before the next step fills them.
+    """
+    spark = rows.sparkSession
+    rows.write.parquet(path)
+    del rows
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "shopwright",
