@@ -33,7 +33,7 @@ from shopwright.llm.listed_keys import possibly_listed
 from shopwright.llm.similar_sets import CHUNK_MEMBERS, chunk_of, link_groups, links_in_groups, shared_keys
 from shopwright.llm.words import shingle_sets
 from shopwright.operators.components import connected_components
-from shopwright.session import shared_dir
+from shopwright.session import shared_dir, store
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -142,18 +142,16 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
 
 def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, component`` of the texts that link with another one; ``texts`` has ``node, text``, and equal texts one node."""
-    spark, path = texts.sparkSession, shared_dir(texts.sparkSession, "similar-texts")
+    path = shared_dir(texts.sparkSession, "similar-texts")
 
     def first_parts(batch: list[str]) -> list[tuple[np.ndarray, int]]:
         return [(first_part(tokens, percent), len(tokens)) for tokens in shingle_sets(batch, SHINGLE_WORDS)]
 
-    shared_keys(texts.select("node", "text"), first_parts).write.parquet(f"{path}/shared")
-    shared = spark.read.parquet(f"{path}/shared")
+    shared = store(shared_keys(texts.select("node", "text"), first_parts), f"{path}/shared")
 
     # A text whose first part shares too little with all others together has no partner.
     active = shared.groupBy("node", "size").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least_shared(F.col("size"), percent)).select("node")
-    active.write.parquet(f"{path}/active")
-    active = spark.read.parquet(f"{path}/active")
+    active = store(active, f"{path}/active")
 
     def read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -168,13 +166,11 @@ def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     wanted = possibly_listed(texts.withColumn("key", F.col("node")), keys, active.count()).join(keys, "key", "left_semi")
     # Texts take less room than their sets, so these are made anew where texts are compared.
     once = wanted.groupBy("node").agg(F.min("text").alias("tokens"))
-    once.mapInArrow(read_groups, "node long, tokens string, groups array<long>").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    sets = store(once.mapInArrow(read_groups, "node long, tokens string, groups array<long>"), f"{path}/sets")
 
-    links_in_groups(sets.select("node", F.explode("groups").alias("group")).distinct(), sets.select("node", "tokens"), percent, packed_sets).write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
-    links_between_groups(sets, shared.join(active, "node", "left_semi"), links, percent).write.parquet(f"{path}/more")
-    return connected_components(links.union(spark.read.parquet(f"{path}/more")))
+    links = store(links_in_groups(sets.select("node", F.explode("groups").alias("group")).distinct(), sets.select("node", "tokens"), percent, packed_sets), f"{path}/links")
+    more = store(links_between_groups(sets, shared.join(active, "node", "left_semi"), links, percent), f"{path}/more")
+    return connected_components(links.union(more))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
