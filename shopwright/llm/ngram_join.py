@@ -10,10 +10,10 @@ documents with groups of documents, in four steps:
 2. *Groups.* The remaining documents are partitioned into groups of similar ones by their
    smallest shingle, under two hash functions, and linked within each group.
 3. *Token-group matrix.* Each group stores the union of its shingles. For two groups, the
-   shingles that both hold bound the overlap of their members. Texts that mostly consist of
-   common shingles but link with none yet, such as filled-in forms, are grouped too.
+   shingles that both hold bound the overlap of their members. Only rare shingles are in the matrix.
 4. Only pairs of groups that reach the bound are opened and compared member by member. A
-   large group is compared with many small ones at a time.
+   large group is compared with many small ones at a time. Texts that mostly consist of common
+   shingles, such as filled-in forms, are compared with those that share one of their rarest.
 
 Large groups are divided into chunks of bounded size, so no task holds a whole group of
 copies, and documents that are linked already are never compared again across groups.
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import CHUNK_MEMBERS, chunk_of, link_groups, links_in_groups, shared_keys
+from shopwright.llm.similar_sets import CHUNK_MEMBERS, chunk_of, link_groups, links_by_rarest, links_in_groups, shared_keys
 from shopwright.llm.words import shingle_sets
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir, store
@@ -40,7 +40,7 @@ PERCENT = 80
 ROWS_PER_BATCH = 256
 #: A shingle in more texts than this is common. Texts are found without their common shingles
 #: unless these are over half of those that similar texts must share.
-COMMON = 200
+COMMON = 50
 #: Factors of the hash functions that form groups.
 GROUPINGS = np.array([1, 0xD6E8FEB86659FD93], "u8")
 
@@ -96,8 +96,8 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     """The links that are missing between groups of linked documents, found by the token-group matrix."""
     spark, path = sets.sparkSession, shared_dir(sets.sparkSession, "similar-groups")
 
-    # Texts of mostly common shingles are compared with each other by all of them, and all
-    # others by their rare ones.
+    # Texts of mostly common shingles are compared with each other by the rarest of all their shingles, and
+    # all others by the matrix of rare ones.
     common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > COMMON).select("token", F.lit(True).alias("common"))
     marked = shared.join(common, "token", "left").withColumn("common", F.coalesce("common", F.lit(False)))
     per_text = marked.groupBy("node", "size").agg(F.sum(F.col("common").cast("int")).alias("n_common"))
@@ -113,20 +113,18 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     alone = F.when(F.col("mostly"), F.col("chunk")).otherwise(F.xxhash64("node", F.lit(0)))
     compared.join(per_text, "node").join(linked, "node", "left").select(
         "node", "n_common", "mostly", F.coalesce("component", alone).alias("component"), F.coalesce("linked", alone).alias("group")
-    ).write.parquet(path)
-    grouped = spark.read.parquet(path)
+    ).write.parquet(f"{path}/grouped")
+    grouped = spark.read.parquet(f"{path}/grouped")
     marked = marked.join(grouped, "node")
-    rare = marked.where("NOT common").select("token", "component", "group", "size", "n_common", "mostly", F.lit(False).alias("all"))
-    every = marked.where("mostly").select("token", "component", "group", "size", F.lit(0).alias("n_common"), F.lit(False).alias("mostly"), F.lit(True).alias("all"))
-    matrix = rare.union(every).groupBy("all", "token", "component", "group").agg(
+    matrix = marked.where("NOT common").groupBy("token", "component", "group").agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("n_common").alias("n_common"), F.min("mostly").alias("mostly")
     )
 
     a, b = matrix.alias("a"), matrix.alias("b")
-    same = (F.col("a.all") == F.col("b.all")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
+    same = (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
     near = (F.col("a.largest") * 100 >= F.col("b.smallest") * percent) & (F.col("b.largest") * 100 >= F.col("a.smallest") * percent)
     meeting = a.join(b, same & near & ~(F.col("a.mostly") & F.col("b.mostly")))
-    overlap = meeting.groupBy("a.all", F.col("a.group").alias("one"), F.col("b.group").alias("other")).agg(
+    overlap = meeting.groupBy(F.col("a.group").alias("one"), F.col("b.group").alias("other")).agg(
         F.count(F.lit(1)).alias("tokens"),
         F.min(F.col("a.smallest") + F.col("b.smallest")).alias("sizes"),
         F.max(F.greatest("a.largest", "b.largest")).alias("largest"),
@@ -135,9 +133,11 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     # Similar sets have so many shingles in common, less those behind their first parts and the common ones.
     all_in_common = F.ceil(F.col("sizes") * percent / (100 + percent))
     behind = F.ceil(F.col("largest") * percent / 100) - shared_first(F.col("largest"), percent)
-    opened = overlap.where(F.col("tokens") >= all_in_common - behind - F.col("n_common")).select("one", "other").distinct()
+    opened = store(overlap.where(F.col("tokens") >= all_in_common - behind - F.col("n_common")).select("one", "other"), f"{path}/opened")
     compared = seated_with_hosts(opened, grouped).join(grouped.select("node", "group"), "group").join(sets.select("node", "tokens"), "node")
-    return link_groups(compared, ["host", "table"], percent, packed_sets)
+    between = store(link_groups(compared, ["host", "table"], percent, packed_sets), f"{path}/between")
+    forms = grouped.where("mostly").select("node", "component").join(sets.select("node", "tokens"), "node")
+    return between.union(links_by_rarest(forms, percent, packed_sets))
 
 
 def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -7,6 +7,7 @@ compared in chunks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -15,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.operators.components import connected_components
-from shopwright.session import shared_dir
+from shopwright.session import shared_dir, store
 
 #: Keys a task gathers before it deals them out.
 DEALT_AT_ONCE = 1_500_000
 #: Members of a group compared in one task.
 CHUNK_MEMBERS = 256
 ROWS_PER_BATCH = 256
+#: Hash functions of set signatures. Of sets that are 80 % alike, one pair in 100,000 has fewer than LEAST_EQUAL equal bytes.
+SIGNATURE_FACTORS = np.random.default_rng(11).integers(1 << 40, 1 << 63, 44, "u8") | np.uint64(1)
+LEAST_EQUAL = 23
 
 
 def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.ndarray, int]]]) -> DataFrame:
@@ -200,16 +204,33 @@ def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Cal
 def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
     """The links that :func:`links_in_groups` can miss: between nodes in different chunks of a large group.
 
-    Similar sets share one of their rarest members, whatever else they hold. So the nodes of large groups that
-    ``links`` leave in several components are grouped anew by these, and all of such a group are compared,
-    except for the largest component with itself.
+    The nodes of large groups that ``links`` leave in several components are compared by their rarest members.
     """
-    spark, path = keyed.sparkSession, shared_dir(keyed.sparkSession, "across-chunks")
     large = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CHUNK_MEMBERS).select("group")
     placed = keyed.join(large, "group").join(connected_components(links), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
-    placed.join(several, "group").select("node", "component").distinct().join(sets.select("node", "tokens"), "node").write.parquet(f"{path}/nodes")
-    nodes = spark.read.parquet(f"{path}/nodes")
+    nodes = placed.join(several, "group").select("node", "component").distinct().join(sets.select("node", "tokens"), "node")
+    return links_by_rarest(nodes, percent, packed, screened=True)
+
+
+def set_signature(members: np.ndarray) -> bytes:
+    """One byte of each of a set's smallest members under some hash functions; similar sets agree in most."""
+    if not len(members):
+        return bytes(len(SIGNATURE_FACTORS))
+    smallest = np.array([((members * factor) >> np.uint64(16)).min() for factor in SIGNATURE_FACTORS])
+    return smallest.astype("u1").tobytes()
+
+
+def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], list[bytes]], screened: bool = False) -> DataFrame:
+    """Links between similar nodes of different components, wherever they are; ``nodes`` has ``node, component, tokens``.
+
+    Similar sets share one of their rarest members, whatever else they hold. So the nodes are grouped by these, and
+    all of a group are compared, except for its largest component with itself. Groups with the same nodes are
+    compared once. If ``screened``, only nodes whose signature is close to one of another component are
+    compared in full, which misses one in 100,000 of the pairs that are just similar enough.
+    """
+    path = shared_dir(nodes.sparkSession, "by-rarest")
+    nodes = store(nodes.select("node", "component", "tokens"), f"{path}/nodes")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in with_packed_sets(batches, packed):
@@ -217,22 +238,56 @@ def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, per
             row = pa.array(np.repeat(np.arange(len(held)), [len(x) for x in held]))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(held))], ["node", "component", "token"])
 
-    tokens = nodes.select("node", "component", "tokens").mapInArrow(read, "node long, component long, token long")
+    tokens = nodes.mapInArrow(read, "node long, component long, token long")
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times"), (F.min("component") != F.max("component")).alias("open"))
     ordered = tokens.join(counts, "token").groupBy("node", "component").agg(F.sort_array(F.collect_list(F.struct("times", "token", "open"))).alias("all"))
     size = F.size("all")
     rarest = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    ordered.select("node", "component", F.explode(rarest).alias("one")).where("one.open").select("node", "component", F.col("one.token").alias("group")).write.parquet(f"{path}/rarest")
-    rare = spark.read.parquet(f"{path}/rarest")
+    rare = ordered.select("node", "component", F.explode(rarest).alias("one")).where("one.open").select("node", "component", F.col("one.token").alias("group"))
+    rare = store(rare, f"{path}/rarest")
 
     # Of each group, the chunks of the largest component come after those of all others, and only meet these.
-    per_component = rare.groupBy("group", "component").agg(F.count(F.lit(1)).alias("members"))
-    groups = per_component.groupBy("group").agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("members")).where("members > main.members")
+    per_component = rare.groupBy("group", "component").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    groups = per_component.groupBy("group").agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("members"), F.bit_xor("who").alias("who"))
+    groups = groups.where("members > main.members").groupBy("members", "who").agg(F.min(F.struct("group", "main")).alias("one")).select("members", "one.*")
     half = CHUNK_MEMBERS // 2
     groups = groups.select("group", F.col("main.component").alias("main"), F.ceil((F.col("members") - F.col("main.members")) / half).cast("int").alias("others"), F.ceil(F.col("main.members") / half).cast("int").alias("mains"))
     is_main, spread = F.col("component") == F.col("main"), F.xxhash64("node", F.lit("chunk"))
     own = F.when(is_main, F.col("others") + F.pmod(spread, F.col("mains"))).otherwise(F.pmod(spread, F.col("others"))).cast("int")
     met = F.sequence(F.lit(0), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))
     pairs = rare.join(groups, "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
-    members = pairs.select("group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node").join(nodes.select("node", "tokens"), "node")
-    return link_groups(members, ["group", "low", "high"], percent, packed)
+    members = pairs.select("group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node")
+    if screened:
+        members = store(near_signatures(members, nodes, packed).distinct(), f"{path}/near")
+    return link_groups(members.join(nodes.select("node", "tokens"), "node"), ["group", "low", "high"], percent, packed)
+
+
+def near_signatures(members: DataFrame, nodes: DataFrame, packed: Callable[[list], list[bytes]]) -> DataFrame:
+    """The members (``group, low, high, node``) whose signature is close to one of another component in their group.
+
+    What is left of a group is named after its nodes, so equal remains of several groups are equal rows.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in with_packed_sets(batches, packed):
+            signs = [set_signature(np.frombuffer(x, "u8")) for x in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(signs, pa.binary())], ["node", "component", "signature"])
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, kept = [], []
+        for parts in sorted_groups(batches, 3):
+            group = pa.Table.from_batches(parts).combine_chunks()
+            node, component = (group.column(i).to_numpy() for i in (3, 4))
+            signs = np.frombuffer(b"".join(group.column(5).to_pylist()), "u1").reshape(len(node), -1)
+            equal = sum((sign[:, None] == sign).astype("u1") for sign in signs.T)
+            near = ((equal >= LEAST_EQUAL) & (component[:, None] != component)).any(1)
+            if near.any():
+                kept.append(np.sort(node[near]))
+                names.append(np.full(len(kept[-1]), int.from_bytes(blake2b(kept[-1].tobytes(), digest_size=8).digest(), "little", signed=True)))
+        none = np.zeros(0, "i8")
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *names])), pa.array(np.concatenate([none, *kept]))], ["group", "node"])
+
+    signed = nodes.mapInArrow(sign, "node long, component long, signature binary")
+    keys = ["group", "low", "high"]
+    placed = members.join(signed, "node").select(*keys, "node", "component", "signature").repartition(*keys).sortWithinPartitions(*keys)
+    return placed.mapInArrow(screen, "group long, node long").select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node")
