@@ -6,7 +6,8 @@ benchmark item is then located in it by binary search, which gives all verbatim
 with their places and, over neighbouring suffixes, their full length. Only words that occur
 in the benchmark matter, so positions followed by other words are not indexed.
 
-One pass over the documents without a shuffle; the benchmark's suffixes go to all tasks.
+One pass over the documents without a shuffle; the benchmark's suffixes go to all tasks. A
+benchmark too large for that is searched in parts, with one pass for each.
 """
 
 from __future__ import annotations
@@ -18,46 +19,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwright.session import shared_dir, store
+
 #: Words are runs of ASCII letters, digits and all non-ASCII characters; A-Z become lower case.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 WINDOW_WORDS = 13
 ROWS_PER_SHARD = 512
-#: The benchmark's suffixes are sent to all tasks, at some 60 bytes a word.
-MAX_BENCHMARK_WORDS = 5_000_000
+#: So many words of the benchmark are sent to all tasks at a time, at some 60 bytes a word.
+PART_WORDS = 2_000_000
+MATCH = "struct<item_id: long, item_start: long, start: long, length: long>"
+FOUND = {"n_words": "long", "n_hit": "long", "items": "array<long>", "matches": f"array<{MATCH}>", "__spans": "array<long>"}
 
 
 def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []
 
 
+def benchmark_parts(items: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """Items as words, in parts of about ``PART_WORDS`` words; an item is never cut."""
+    part, held = [], 0
+    for item_id, text in items:
+        words = words_of(text)
+        if part and held + len(words) > PART_WORDS:
+            yield part
+            part, held = [], 0
+        part.append((item_id, words))
+        held += len(words)
+    yield part
+
+
 class BenchmarkSuffixes:
-    """The benchmark's windows as sorted keys, ready to be looked up in a suffix array.
+    """The different windows of benchmark items as sorted keys, ready to be looked up in a suffix array.
 
     A key holds the numbers of a window's words; an item shorter than a window is one
-    window of its own length.
+    window of its own length. ``owners`` gives the items of each window, and where it first stands in them.
     """
 
-    def __init__(self, items: Iterable[tuple[int, str]], window: int):
+    def __init__(self, items: list[tuple[int, list[bytes]]], window: int):
         self.window, self.numbers = window, {}
-        keys, sizes, item_ids, places = [], [], [], []
+        keys, owners = [], []
         for item_id, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            if len(sizes) + len(words) > MAX_BENCHMARK_WORDS:
-                raise ValueError(f"the benchmark has more than {MAX_BENCHMARK_WORDS} words; search it in parts")
+            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text]
             size = min(window, len(words))
             for at in range(len(words) - size + 1 if words else 0):
                 keys.append(words[at : at + size] + [0] * (window - size))
-                sizes.append(size)
-                item_ids.append(item_id)
-                places.append(at)
-        keys = np.array(keys, ">u4").reshape(-1, window)
-        self.sizes, self.item_ids, self.places = (np.array(x, "i8") for x in (sizes, item_ids, places))
-        self.first = as_text(keys)
-        self.last = as_text(np.where(np.arange(window) < self.sizes[:, None], keys, 0xFFFFFFFF).astype(">u4"))
+                owners.append((item_id, at))
+        keys, owners = np.array(keys, ">u4").reshape(-1, window), np.array(owners, "i8").reshape(-1, 2)
+        self.first, one, which = np.unique(as_text(keys), return_index=True, return_inverse=True)
+        keys = keys[one]
+        self.sizes = (keys > 0).sum(1)
+        self.last = as_text(np.where(keys > 0, keys, 0xFFFFFFFF).astype(">u4"))
         self.shortest = int(self.sizes.min(initial=window))
+        order = np.lexsort((owners[:, 1], owners[:, 0], which))
+        which, owners = which[order], owners[order]
+        new = np.ones(len(which), bool)
+        new[1:] = (which[1:] != which[:-1]) | (owners[1:, 0] != owners[:-1, 0])
+        which, self.owned = which[new], owners[new]
+        self.starts = np.searchsorted(which, np.arange(len(one) + 1))
+
+    def owners(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all items of the windows: the place in ``windows``, the item and the window's first place in it."""
+        counts = self.starts[windows + 1] - self.starts[windows]
+        row = np.repeat(np.arange(len(windows)), counts)
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        found = self.owned[self.starts[windows[row]] + within]
+        return row, found[:, 0], found[:, 1]
 
     def matches(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (place in ``numbers``, window) where a window occurs. 0 stands for unknown words and ends of documents."""
+        """All places in ``numbers`` where a window occurs, and which. 0 stands for unknown words and ends of documents."""
         places = np.arange(len(numbers))
         ends = np.append(np.flatnonzero(numbers == 0), len(numbers))
         known = ends[np.searchsorted(ends, places)] - places
@@ -99,16 +128,30 @@ def match_benchmark(
     A window is ``window`` consecutive words of an item, or all words of a shorter one.
     ``n_hit`` counts the document's words inside any occurrence of a window, ``items`` lists
     the items with occurring windows in order, and ``matches`` holds the longest verbatim
-    matches as ``item_id, item_start, start, length`` in words.
+    matches as ``item_id, item_start, start, length`` in words. Of a window that a text repeats, matches
+    show the first place.
 
     Null and empty texts have no words. Items without text, words or id match nothing;
     repeated items and documents are treated one by one, and all rows are returned.
     """
     items = benchmark.select(F.col(item_column).cast("long"), F.col("text").cast("string")).dropna()
-    index = BenchmarkSuffixes(items.toLocalIterator(), window)
-    found = ["n_words", "n_hit", "items", "matches"]
-    kept = docs.select(*(c for c in docs.columns if c not in found))
-    at = kept.columns.index(text_column)
+    kept = [c for c in docs.columns if c not in FOUND]
+    rows = docs.select(*kept, *(F.lit(None).cast(t).alias(name) for name, t in FOUND.items()))
+    parts = benchmark_parts(items.toLocalIterator())
+    rows = match_part(rows, BenchmarkSuffixes(next(parts), window), text_column)
+    for i, part in enumerate(parts):
+        before = store(rows, f"{shared_dir(docs.sparkSession, 'benchmark-matches')}/{i}")
+        rows = match_part(before, BenchmarkSuffixes(part, window), text_column)
+    return rows.drop("__spans")
+
+
+def match_part(rows: DataFrame, index: BenchmarkSuffixes, text_column: str) -> DataFrame:
+    """The rows with the matches of one part of the benchmark added to those in their columns ``FOUND``.
+
+    ``__spans`` holds the start and end of every stretch of hit words, so words that several parts hit count once.
+    """
+    names = rows.columns
+    at, first_found = names.index(text_column), len(names) - len(FOUND)
     match_type = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "item_start", "start", "length")]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,29 +159,36 @@ def match_benchmark(
             for first in range(0, whole.num_rows, ROWS_PER_SHARD):
                 batch = whole.slice(first, ROWS_PER_SHARD)
                 texts = [words_of(text) for text in batch.column(at).to_pylist()]
+                own_items, own_matches, spans = ([x or [] for x in batch.column(first_found + i).to_pylist()] for i in (2, 3, 4))
                 n_words = np.array([len(words) for words in texts], "i8")
                 # Each document is followed by a 0, which no match can cross.
                 starts = np.cumsum(n_words + 1) - n_words - 1
                 numbers = np.zeros(int(n_words.sum()) + len(texts), "i8")
                 for start, words in zip(starts, texts, strict=True):
                     numbers[start : start + len(words)] = np.fromiter(map(index.numbers.get, words, [0] * len(words)), "i8", len(words))
-                place, found_window = index.matches(numbers)
+                place, window = index.matches(numbers)
                 edges = np.zeros(len(numbers) + 1, "i8")
                 np.add.at(edges, place, 1)
-                np.add.at(edges, place + index.sizes[found_window], -1)
-                n_hit = np.add.reduceat(np.cumsum(edges) > 0, starts, dtype="i8")
+                np.add.at(edges, place + index.sizes[window], -1)
+                for start, own in zip(starts, spans, strict=True):
+                    np.add.at(edges, start + np.array(own[::2], "i8"), 1)
+                    np.add.at(edges, start + np.array(own[1::2], "i8"), -1)
+                hit = np.cumsum(edges) > 0
+                n_hit = np.add.reduceat(hit[:-1], starts, dtype="i8")
+                turns = np.flatnonzero(np.diff(hit, prepend=False))
+                spans = [own - start for own, start in zip(np.split(turns, np.searchsorted(turns, starts[1:])), starts, strict=True)]
+                order = np.lexsort((place, window))
+                place, window = place[order], window[order]
                 doc = np.searchsorted(starts, place, "right") - 1
-                own_items, own_matches = [[] for _ in texts], [[] for _ in texts]
                 for d in np.unique(doc):
-                    own = doc == d
-                    w = found_window[own]
-                    own_items[d] = np.unique(index.item_ids[w]).tolist()
-                    own_matches[d] = longest_matches(place[own] - starts[d], index.item_ids[w], index.places[w], index.sizes[w])
-                columns = [pa.array(n_words), pa.array(n_hit), pa.array(own_items, pa.list_(pa.int64())), pa.array(own_matches, match_type)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *found])
-
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(search, f"{types}, n_words long, n_hit long, items array<long>, matches array<struct<item_id: long, item_start: long, start: long, length: long>>")
+                    different, one = np.unique(window[doc == d], return_index=True)
+                    row, item, item_place = index.owners(different)
+                    own_items[d] = sorted({*own_items[d], *item.tolist()})
+                    own_matches[d] = own_matches[d] + longest_matches(place[doc == d][one][row] - starts[d], item, item_place, index.sizes[different[row]])
+                found = [pa.array(n_words), pa.array(n_hit), pa.array(own_items, pa.list_(pa.int64())), pa.array(own_matches, match_type), pa.array(spans, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:first_found], *found], names)
+
+    return rows.mapInArrow(search, rows.schema)
 
 
 def is_contaminated(hit_share: int = 20):

@@ -24,8 +24,8 @@ BLOCK_ROWS = 256
 #: A shard is one stretch of vectors that a query group visits in one task.
 SHARD_BLOCKS = 16
 GROUP_QUERIES = 1024
-#: Scaled components are held within this size, so that products of 500 components fit into 64 bits.
-LARGEST = 1 << 27
+#: Scaled components are held within this size, and scores within 64 bits.
+LARGEST = 1 << 62
 #: Products of whole numbers are exact in floating point below this sum.
 EXACT_SUM = 1 << 53
 
@@ -48,7 +48,7 @@ def scaled_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale
     """``vec_id, v`` with whole-number components; vectors that are null or hold a null or non-finite component are left out."""
     x = F.col(vector_column).cast("array<double>")
     usable = F.forall(x, lambda c: F.coalesce(c - c == F.lit(0.0), F.lit(False)))
-    whole = F.transform(x, lambda c: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(c * scale).cast("long"))))
+    whole = F.transform(x, lambda c: F.floor(F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), c * scale))))
     return vectors.where(F.col(id_column).isNotNull() & usable).select(F.col(id_column).cast("long").alias("vec_id"), F.size(x).alias("dims"), whole.alias("v"))
 
 
@@ -69,9 +69,15 @@ def packed(rows: DataFrame, size: int) -> DataFrame:
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number rows, in floating point where that is exact."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    return (a.astype("f8") @ b.T.astype("f8")).astype("i8") if largest < EXACT_SUM else a @ b.T
+    """Exact inner products of whole-number rows, in floating point where that is exact, and one by one where 64 bits may not hold them."""
+    largest = np.outer(np.abs(a).max(1, initial=0).astype("f8"), np.abs(b).max(1, initial=0).astype("f8")) * a.shape[1]
+    if largest.max(initial=0) < EXACT_SUM:
+        return (a.astype("f8") @ b.T.astype("f8")).astype("i8")
+    found, limits = a @ b.T, np.iinfo("i8")
+    for i, j in zip(*np.nonzero(largest >= LARGEST), strict=True):
+        exact = sum(x * y for x, y in zip(a[i].tolist(), b[j].tolist(), strict=True))
+        found[i, j] = min(max(exact, limits.min + 2), limits.max)
+    return found
 
 
 def best_in_shard(q_ids: np.ndarray, queries: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], k: int) -> pd.DataFrame:
@@ -79,8 +85,8 @@ def best_in_shard(q_ids: np.ndarray, queries: np.ndarray, blocks: list[tuple[np.
     low, high = (np.stack([f(m, axis=0) for _, m in blocks]).astype("f8") for f in (np.min, np.max))
     positive, negative = np.maximum(queries, 0).astype("f8"), np.minimum(queries, 0).astype("f8")
     # A little slack covers the rounding of very large sums.
-    bounds = positive @ high.T + negative @ low.T
-    bounds += np.abs(bounds) * 1e-12
+    bounds = positive @ high.T + negative @ low.T + (positive @ np.abs(high).T - negative @ np.abs(low).T) * 1e-12
+    bounds = np.maximum(bounds, float(np.iinfo("i8").min))
     order = np.argsort(-bounds, axis=1, kind="stable")
     none = np.iinfo("i8").min + 1
     score, found = np.full((len(q_ids), k), none), np.full((len(q_ids), k), np.iinfo("i8").max)
@@ -110,7 +116,7 @@ def nearest_vectors(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of every query.
 
-    Components become ``floor(scale * x)``. Equal scores go to the smaller id; a query never
+    Components become ``floor(scale * x)``, held within 62 bits; scores are exact, and held within 64 bits. Equal scores go to the smaller id; a query never
     meets rows with its own id, and has fewer than ``k`` rows where there are fewer
     candidates. Vectors that are null, have no id or hold a null or non-finite component
     take no part, and vectors meet only others of their own length. A repeated candidate

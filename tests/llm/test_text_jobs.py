@@ -116,6 +116,29 @@ def test_benchmark_windows_are_found(spark):
     assert decontamination.remove_contaminated(docs, items.limit(0)).count() == 6
 
 
+def plain_hits(text: str | None, items: dict[int, str], window: int = 13) -> tuple[int, list[int]]:
+    """Hit words and items of a text, by trying every window at every place."""
+    words, hit, found = decontamination.words_of(text), set(), set()
+    for item_id, item in items.items():
+        own = decontamination.words_of(item)
+        size = min(window, len(own))
+        windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else set()
+        for at in range(len(words) - size + 1):
+            if tuple(words[at : at + size]) in windows:
+                hit.update(range(at, at + size))
+                found.add(item_id)
+    return len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("part_words", [30, 10**6])
+def test_benchmark_matches_equal_a_plain_search(spark, monkeypatch, part_words):
+    monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
+    items = {1: prose(0, 40), 2: prose(20, 40), 3: "very " * 60, 4: "Two words", 5: prose(0, 40), 6: f"{prose(300, 13)} {prose(10, 13)}"}
+    texts = [prose(5, 50), f"{prose(500, 9)} {prose(12, 14)} two words", "very " * 3000, "very " * 12, None, "", prose(295, 30), f"{prose(0, 13)}, {prose(0, 13)}"]
+    found = decontamination.match_benchmark(table(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found.collect()} == {i: plain_hits(t, items) for i, t in enumerate(texts)}
+
+
 def test_repeated_lines_stay_once(spark):
     line = "This line of the page footer is the same on every single page of the site"
     texts = [f"{prose(0, 9)}\n{line}", f"{prose(50, 9)}\n{line.replace('single ', 'singl ')}\nshort", line.upper(), None, "", "short"]
@@ -179,6 +202,20 @@ def test_similar_documents_match_brute_force(spark):
     assert found == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_forms_of_common_shingles_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMMON", 5)
+    texts = [f"{prose(0, 60)} {prose(100 + 9 * (i % 30), 6 + i % 5)} {prose(60, 20)} {prose(1000 + i, 1 + i % 3)}" for i in range(90)]
+    sets = [shingles(t) for t in texts]
+    component = list(range(len(texts)))
+    links = [(a, b) for a in range(90) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert 2 < len(set(component)) < 80
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(table(spark, texts)).collect()}
+    assert found == dict(enumerate(component))
+
+
 def test_quality_of_lines(spark):
     good = [f"The {WORDS[i]} of {WORDS[i + 1]} is here.\nIt was {WORDS[i + 2]} and good." for i in range(60)]
     bad = [f"{WORDS[i].upper()}!! {WORDS[i].upper()}!! $$$\n||| {WORDS[i]} ||| ###" for i in range(60)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from conftest import duck, rows_of_duck, rows_of_spark
 
@@ -35,3 +37,13 @@ def test_ties_and_unusable_vectors(spark):
     found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0"), k=5).collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 2, 65536), (2, 3, 65536), (3, 8, 32768)]
     assert vector_search.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_scores_of_large_components_are_exact(spark):
+    rows = [(i, [1e6 * (i % 7 - 3) + i / 3, -2e6 + i, 3.5e7 if i % 11 == 0 else 0.25]) for i in range(60)] + [(60, [1e12, -1e12, 1.0]), (61, [1e12, 1e12, 2.0])]
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    limit = 2**63 - 1
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=4).orderBy("query_id", "rank").collect()
+    scores = {q: sorted((-min(limit, max(-limit, sum(a * b for a, b in zip(whole[q], v, strict=True)))), i) for i, v in whole.items() if i != q)[:4] for q in (0, 20, 40, 60)}
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(q, i, -score) for q, best in scores.items() for score, i in best]
