@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's set is its character shingles. MinHash signatures cut into bands bring lines
-together that are likely similar. Lines whose signatures differ from all others in a band's group leave it; the sets
-of the rest are compared, and lines with enough in common are linked. Connected lines form one component, of which
+together that are likely similar; their sets are compared, and lines with enough in common are
+linked. Connected lines form one component, of which
 only the first occurrence stays: the one in the document with the smallest id.
 
 Equal lines are one node from the start, so a line on a third of all pages is compared once.
@@ -11,25 +11,23 @@ Lines too short for a shingle have no similar ones, only equal ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import CHUNK_MEMBERS, distinct, links_across_chunks, links_in_groups, shared_keys
+from shopwright.llm.similar_sets import distinct, links_across_chunks, links_in_groups, shared_keys
 from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir, store
 
 SHINGLE_CHARS = 5
 PERCENT = 80
 #: Lines as similar as PERCENT share one of these bands in 99.7 % of all cases, more similar ones nearly always.
-BANDS, BAND_ROWS = 11, 4
-#: Of lines as similar as PERCENT, one pair in 100,000 has fewer equal bytes in its signatures.
-LEAST_EQUAL = 23
-FACTORS = np.random.default_rng(5).integers(1 << 20, 1 << 32, BANDS * BAND_ROWS, "u4") | np.uint32(1)
+#: Long bands keep lines apart that have only common phrases, whose pairs would grow with the square of the corpus.
+BANDS, BAND_ROWS = 19, 6
+PARTS = BANDS * BAND_ROWS
+#: Where a signature takes the values from that a short line lacks: the places to try one after another.
+FILLERS = np.stack([np.random.default_rng(5 + i).permutation(PARTS) for i in range(40)])
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,16 +45,41 @@ def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside[: len(codes)]], sizes - SHINGLE_CHARS + 1
 
 
-def band_keys(lines: list[str]) -> list[tuple[np.ndarray, int]]:
-    """The keys of each line's bands, and the number of its shingles. Lines have at least SHINGLE_CHARS bytes."""
+def signatures(lines: list[str]) -> np.ndarray:
+    """The smallest hash in each of PARTS equal parts of all shingles. Lines have at least SHINGLE_CHARS bytes.
+
+    A part without a shingle takes the value of another, found in the same order for all lines.
+    """
     codes, sizes = line_shingles(lines)
-    starts = np.cumsum(sizes) - sizes
-    mixed = (codes * MIX >> np.uint64(32)).astype("u4")
-    keys = np.zeros((len(lines), BANDS), "u8")
-    for i, factor in enumerate(FACTORS):
-        band = i // BAND_ROWS
-        keys[:, band] = (keys[:, band] ^ np.minimum.reduceat(mixed * factor, starts) ^ np.uint64(band + 1 << 40)) * MIX
-    return [(own, int(size)) for own, size in zip(keys, sizes, strict=True)]
+    mixed = codes * MIX
+    mixed = (mixed ^ mixed >> np.uint64(29)) * MIX
+    part = ((mixed >> np.uint64(40)) * np.uint64(PARTS) >> np.uint64(24)).astype("i8")
+    none = np.uint32(0xFFFFFFFF)
+    lowest = np.full(len(lines) * PARTS, none, "u4")
+    np.minimum.at(lowest, part + np.repeat(np.arange(len(lines)) * PARTS, sizes), mixed.astype("u4"))
+    missing = np.flatnonzero(lowest == none)
+    own, line, column = lowest.copy(), missing // PARTS * PARTS, missing % PARTS
+    for places in FILLERS:
+        found = own[line + places[column]]
+        lowest[missing] = found
+        left = found == none
+        missing, line, column = missing[left], line[left], column[left]
+        if not len(missing):
+            break
+    lowest = lowest.reshape(-1, PARTS)
+    if len(missing):
+        lowest[missing // PARTS, missing % PARTS] = lowest.min(1)[missing // PARTS]
+    return lowest
+
+
+def band_keys(lines: list[str]) -> list[tuple[np.ndarray, int]]:
+    """The keys of each line's bands. The size of its set isn't needed, and given as 0."""
+    smallest = signatures(lines).astype("u8").reshape(-1, BANDS, BAND_ROWS)
+    keys = np.tile(np.arange(1, BANDS + 1, dtype="u8"), (len(lines), 1))
+    for i in range(BAND_ROWS):
+        keys = (keys ^ smallest[:, :, i]) * MIX
+        keys ^= keys >> np.uint64(31)
+    return [(own, 0) for own in keys]
 
 
 def packed_shingles(lines: list[str]) -> list[bytes]:
@@ -72,85 +95,21 @@ def document_key(id_column: str, text_column: str) -> Column:
 def lines_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``doc, doc_id, place, node, line`` of the lines that are not blank; case and outer spaces don't count."""
     split = docs.select(document_key(id_column, text_column).alias("doc"), F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("place", "line"))
-    split = split.withColumn("line", F.lower(F.trim("line"))).where(F.col("line").rlike(r"[^ \t-\r]"))
+    split = split.withColumn("line", F.lower(F.trim("line"))).where((F.ascii("line") > 32) | F.col("line").rlike(r"[^ \t-\r]"))
     return split.select("doc", "doc_id", "place", F.xxhash64("line").alias("node"), "line")
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """One byte of each of a line's smallest hashes; similar lines agree in most."""
-    codes, sizes = line_shingles(lines)
-    starts, mixed = np.cumsum(sizes) - sizes, (codes * MIX >> np.uint64(32)).astype("u4")
-    # The smallest values have their high bits in common, so the low ones tell them apart.
-    return np.stack([np.minimum.reduceat(mixed * factor, starts).astype("u1") for factor in FACTORS], 1)
-
-
-def with_plausible_partners(keyed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` (``node, group``) whose group holds another line with a similar signature.
-
-    Groups that hold the same lines after that are compared once. Those too large for one task are kept whole.
-    """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = signatures(batch.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], ["node", "signature"])
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches):
-            groups, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            signs = np.frombuffer(b"".join(batch.column(2).to_pylist()), "u1").reshape(len(nodes), -1)
-            kept = np.zeros(len(nodes), bool)
-            # Each line is compared with the next one of its group, then with the one after that, and so on.
-            for apart in range(1, CHUNK_MEMBERS):
-                same = np.flatnonzero(groups[apart:] == groups[:-apart])
-                if not len(same):
-                    break
-                near = same[(signs[same] == signs[same + apart]).sum(1) >= LEAST_EQUAL]
-                kept[near] = kept[near + apart] = True
-            yield pa.RecordBatch.from_arrays([pa.array(groups[kept]), pa.array(nodes[kept])], ["group", "node"])
-
-    signed = lines.select("node", "line").mapInArrow(sign, "node long, signature binary")
-    sizes = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    sized = keyed.join(sizes, "group")
-    small = sized.where(F.col("members") <= CHUNK_MEMBERS).join(signed, "node").select("group", "node", "signature")
-    screened = small.repartition("group").sortWithinPartitions("group").mapInArrow(screen, "group long, node long")
-    return screened.union(sized.where(F.col("members") > CHUNK_MEMBERS).select("group", "node"))
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by their first column in batches that don't cut a group in two."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        groups = batch.column(0).to_numpy()
-        last = int(np.searchsorted(groups, groups[-1]))
-        if held and (last or held[-1].column(0)[0].as_py() != groups[0]):
-            yield pa.concat_batches([*held, batch.slice(0, last)])
-            held = []
-        elif last:
-            yield batch.slice(0, last)
-        held.append(batch.slice(last))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``node, component`` of the lines that are similar to another one; ``lines`` has distinct ``node, line``."""
+    """``node, component`` of the lines that are similar to another one; ``lines`` has ``node, line``, and equal lines one node."""
     path = shared_dir(lines.sparkSession, "similar-lines")
     lines = lines.where(F.octet_length("line") >= SHINGLE_CHARS)
-
-    def among(nodes: DataFrame) -> DataFrame:
-        keys = store(nodes.select(F.col("node").alias("key")).distinct(), f"{shared_dir(lines.sparkSession, 'line-keys')}")
-        return possibly_listed(lines.select("node", "line", F.col("node").alias("key")), keys, keys.count()).drop("key")
-
     bands = shared_keys(lines.select("node", F.col("line").alias("text")), band_keys)
     shared = store(bands.select("node", F.col("token").alias("group")).distinct(), f"{path}/shared")
-    likely = store(with_plausible_partners(shared, among(shared)), f"{path}/likely")
-    texts = among(likely).withColumnRenamed("line", "tokens")
-    links = store(links_in_groups(likely, texts, percent, packed_shingles), f"{path}/links")
-    more = store(links_across_chunks(likely, texts, links, percent, packed_shingles), f"{path}/more")
+    keys = store(shared.select(F.col("node").alias("key")).distinct(), f"{path}/keys")
+    found = possibly_listed(lines.select("node", "line", F.col("node").alias("key")), keys, keys.count())
+    texts = store(found.groupBy("node").agg(F.min("line").alias("tokens")), f"{path}/texts")
+    links = store(links_in_groups(shared, texts, percent, packed_shingles), f"{path}/links")
+    more = store(links_across_chunks(shared, texts, links, percent, packed_shingles), f"{path}/more")
     return connected_components(links.union(more))
 
 
@@ -166,15 +125,12 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     docs = docs.drop("n_lines", "n_dropped")
     path = shared_dir(docs.sparkSession, "repeated-lines")
     lines = lines_of(docs, id_column, text_column)
-    place = F.struct("doc_id", "doc", "place")
-    firsts = store(lines.groupBy("node").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.min("line").alias("line")), f"{path}/lines")
-    # Repeated lines by component; lines that are unique need no further step.
-    parts = firsts.drop("line").join(similar_lines(firsts.select("node", "line"), percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    whole = parts.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")
-    repeated = store(parts.select("node", "component").join(whole, "component").select("node", "kept"), f"{path}/repeated")
-
-    places = lines.select("doc", "doc_id", "place", "node")
-    dropped = places.join(repeated, "node").where((F.col("kept.doc") != F.col("doc")) | (F.col("kept.place") != F.col("place")))
+    similar = store(similar_lines(lines.select("node", "line"), percent), f"{path}/similar")
+    places = lines.select("node", F.struct("doc_id", "doc", "place").alias("at")).join(similar, "node", "left")
+    places = store(places.select(F.coalesce("component", "node").alias("component"), "at"), f"{path}/places")
+    # Lines that are unique need no further step.
+    repeated = places.groupBy("component").agg(F.min("at").alias("kept"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    dropped = places.join(repeated, "component").where((F.col("kept.doc") != F.col("at.doc")) | (F.col("kept.place") != F.col("at.place"))).select("at.doc", "at.place")
     by_doc = dropped.groupBy("doc").agg(F.collect_set("place").alias("__dropped"))
     marked = docs.withColumn("__doc", document_key(id_column, text_column)).join(by_doc.withColumnRenamed("doc", "__doc"), "__doc", "left")
     split, gone = F.split(text_column, "\n"), F.coalesce("__dropped", F.array().cast("array<int>"))

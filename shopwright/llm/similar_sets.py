@@ -28,6 +28,14 @@ SIGNATURE_FACTORS = np.random.default_rng(11).integers(1 << 40, 1 << 63, 44, "u8
 LEAST_EQUAL = 23
 
 
+def keep_freed_memory() -> None:
+    """Have this worker reuse the memory of freed arrays; giving it back each time takes longer than the work on small ones.
+
+    The C library raises its limits for doing so once a block of this size has been freed.
+    """
+    np.empty(31 << 20, "u1")
+
+
 def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.ndarray, int]]]) -> DataFrame:
     """``token, node, size`` of the keys that at least two different nodes have; some rows repeat.
 
@@ -49,10 +57,7 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
 
     def deal(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(parts)
-        rows = rows[np.lexsort((rows["node"], rows["token"]))]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows["token"][1:] != rows["token"][:-1]) | (rows["node"][1:] != rows["node"][:-1])
-        rows = rows[new]
+        rows = rows[np.argsort(rows["token"])]
         first = np.ones(len(rows), bool)
         first[1:] = rows["token"][1:] != rows["token"][:-1]
         starts = np.flatnonzero(first)
@@ -66,30 +71,36 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[list[str]], list[tuple[np.n
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in dealt], pa.int32()), pa.array([x for _, x in dealt], pa.binary())], ["range", "rows"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+        keep_freed_memory()
+        parts, held, seen = [], 0, set()
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_BATCH):
                 batch = whole.slice(start, ROWS_PER_BATCH)
+                # A text that repeats has its keys dealt out once.
+                new = {node: row for row, node in enumerate(batch.column(0).to_pylist()) if node not in seen}
+                if not new:
+                    continue
+                seen.update(new)
+                batch = batch.take(pa.array(new.values(), pa.int64()))
                 for node, (keys, size) in zip(batch.column(0).to_pylist(), keys_of(batch.column(1).to_pylist()), strict=True):
                     part = np.zeros(len(keys), known)
                     part["token"], part["node"], part["size"] = keys, node, size
                     parts.append(part)
                     held += len(part)
-                    if held > DEALT_AT_ONCE:
-                        yield from deal(parts)
-                        parts, held = [], 0
+                if held > DEALT_AT_ONCE:
+                    yield from deal(parts)
+                    parts, held, seen = [], 0, set()
         if held:
             yield from deal(parts)
 
     def gather(dealt: pd.DataFrame) -> pd.DataFrame:
         rows = np.concatenate([from_planes(x) for x in dealt["rows"]])
-        rows = rows[np.lexsort((rows["node"], rows["token"]))]
+        rows = rows[np.argsort(rows["token"])]
         # Shared: known to be in several texts, or next to a row of another text.
         same = rows["token"][1:] == rows["token"][:-1]
-        other = same & (rows["node"][1:] != rows["node"][:-1])
         starts = np.flatnonzero(np.append(True, ~same))
         several = (rows["texts"] > 1) | (rows["texts"] == 0)
-        several[1:] |= other
+        several[1:] |= same & (rows["node"][1:] != rows["node"][:-1])
         rows = rows[np.repeat(np.maximum.reduceat(several, starts), np.diff(np.append(starts, len(rows))))]
         return pd.DataFrame({"token": rows["token"].astype("i8"), "node": rows["node"], "size": rows["size"].astype("i8")})
 
@@ -137,6 +148,7 @@ def link_groups(members: DataFrame, keys: list[str], percent: int, packed: Calla
     """``src, dst`` of enough links to connect the similar nodes in each group; ``members`` has ``keys``, ``node`` and ``tokens``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         pairs: list[tuple[int, int]] = []
         for group in sorted_groups(with_packed_sets(batches, packed) if packed else batches, len(keys)):
             sets = dict(zip(*([x for part in group for x in part.column(i).to_pylist()] for i in (-2, -1)), strict=True))
@@ -207,6 +219,8 @@ def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, per
     The nodes of large groups that ``links`` leave in several components are compared by their rarest members.
     """
     large = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CHUNK_MEMBERS).select("group")
+    if large.isEmpty():
+        return links.limit(0)
     placed = keyed.join(large, "group").join(connected_components(links), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
     nodes = placed.join(several, "group").select("node", "component").distinct().join(sets.select("node", "tokens"), "node")

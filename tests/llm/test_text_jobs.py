@@ -153,6 +153,26 @@ def test_short_lines_stay_once_and_blank_ones_always(spark):
     assert left == {0: (texts[0], 0), 1: ("\nNo\n \t\r", 2), 2: ("\nHomes and gardens", 2)}
 
 
+def test_nearly_all_similar_lines_are_found_and_no_others(spark):
+    def alike(a, b):
+        return 100 * len(a & b) >= 80 * len(a | b)
+
+    lines = [prose(7 * i % 3900, 3 + i % 40) for i in range(1200)]
+    # Each line again with more and more words at its end, from nearly equal ones to those just too different.
+    pairs = [(line, f"{line} {'0123456789' * 20}"[: len(line) + 1 + i * len(line) // 3600]) for i, line in enumerate(lines)]
+    found = line_dedup.similar_lines(spark.createDataFrame([(2 * i + j, line) for i, pair in enumerate(pairs) for j, line in enumerate(pair)], "node long, line string"))
+    component = {r.node: r.component for r in found.collect()}
+    shingles = [{line[i : i + 5] for i in range(len(line) - 4)} for pair in pairs for line in pair]
+    expected = [i for i in range(0, len(shingles), 2) if alike(shingles[i], shingles[i + 1])]
+    together = [i for i in expected if i in component and component[i] == component.get(i + 1)]
+    assert 600 < len(expected) < 1200 and len(together) >= 0.99 * len(expected)
+
+    members = {}
+    for node, name in component.items():
+        members.setdefault(name, []).append(node)
+    assert all(any(alike(shingles[node], shingles[other]) for other in members[name] if other != node) for node, name in component.items())
+
+
 def test_similar_lines_of_one_large_group_all_meet(spark, monkeypatch):
     def one_band(lines):
         return [(np.ones(1, "u8"), len(line)) for line in lines]
