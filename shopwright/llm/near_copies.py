@@ -9,6 +9,9 @@ Fingerprints meet where they agree in some blocks of their bits: ``t`` different
 all but ``t`` blocks alike, so no near pair is missed. Families of near copies are joined in two
 steps. First, every fingerprint is compared with a few hubs of each group that it is in. Then only
 groups that still hold several components are compared in full, across components.
+
+All tables grow with the documents, so they are joined by sort-merge joins; a broadcast would
+build its table in the driver's memory.
 """
 
 from __future__ import annotations
@@ -123,17 +126,17 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     hub = lambda i: F.min(F.struct(F.xxhash64("fingerprint", F.lit(i)), "fingerprint", "node", *tables))
     groups = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.array(*map(hub, range(HUBS))).alias("hubs"))
     hubs = stored(groups.where("size > 1").select("key", F.explode(F.array_distinct("hubs")).alias("hub")).select("key", "hub.fingerprint", "hub.node", *(f"hub.{t}" for t in tables)), "hubs")
-    links = members.alias("a").join(hubs.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & near("a", "b"))
+    links = members.alias("a").join(hubs.alias("b").hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & near("a", "b"))
     found = connected_components(links.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")))
-    labelled = stored(known.join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component", "node"), "parts")
+    labelled = stored(known.join(found.hint("merge"), "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component", "node"), "parts")
 
     members = labelled.withColumn("key", F.explode(block_keys(F.col("fingerprint"))))
     mixed = stored(members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key"), "mixed")
-    apart = stored(members.join(mixed, "key", "left_semi"), "apart")
-    links = apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & near("a", "b"))
+    apart = stored(members.join(mixed.hint("merge"), "key", "left_semi"), "apart")
+    links = apart.alias("a").join(apart.alias("b").hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & near("a", "b"))
     found = connected_components(links.select(F.col("a.part").alias("src"), F.col("b.part").alias("dst")))
-    named = stored(labelled.join(found.withColumnRenamed("node", "part"), "part", "left").select("fingerprint", F.coalesce("component", "part").alias("component_id")), "components")
-    return placed.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    named = stored(labelled.join(found.withColumnRenamed("node", "part").hint("merge"), "part", "left").select("fingerprint", F.coalesce("component", "part").alias("component_id")), "components")
+    return placed.join(named.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def run_near_copies(spark: SparkSession, root: str) -> DataFrame:

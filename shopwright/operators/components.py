@@ -4,7 +4,8 @@ Edges are rewritten in two alternating steps until every component is a star aro
 smallest node: each node hands its larger neighbours to the smallest node it knows, then
 gathers its smaller neighbours under the smallest of them. A chain of nodes shrinks by a
 constant factor in each round, so long chains need few rounds. The rewritten edges are
-checkpointed each round, and no node's neighbours are ever gathered in one place.
+checkpointed each round, and no node's neighbours are ever gathered in one place. All joins are
+sort-merge joins: a broadcast would build its table of edges in the driver's memory.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     while (now := stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
         before = now
         nearest = stars.select("a", "b").union(stars.select("b", "a")).groupBy(F.col("a").alias("b")).agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        handed = stars.join(nearest, "b").select("a", F.col("low").alias("b")).distinct()
+        handed = stars.join(nearest.hint("merge"), "b").select("a", F.col("low").alias("b")).distinct()
         lowest = handed.groupBy("a").agg(F.min("b").alias("low"))
-        gathered = handed.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        gathered = handed.join(lowest.hint("merge"), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = gathered.union(lowest).distinct().checkpoint()
     members = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(stars.select(F.col("b").alias("node"), F.col("b").alias("component"))).union(alone).groupBy("node").agg(F.min("component").alias("component"))
