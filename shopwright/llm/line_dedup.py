@@ -126,13 +126,13 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     path = shared_dir(docs.sparkSession, "repeated-lines")
     lines = lines_of(docs, id_column, text_column)
     similar = store(similar_lines(lines.select("node", "line"), percent), f"{path}/similar")
-    places = lines.select("node", F.struct("doc_id", "doc", "place").alias("at")).join(similar, "node", "left")
+    places = lines.select("node", F.struct("doc_id", "doc", "place").alias("at")).join(similar.hint("merge"), "node", "left")
     places = store(places.select(F.coalesce("component", "node").alias("component"), "at"), f"{path}/places")
     # Lines that are unique need no further step.
     repeated = places.groupBy("component").agg(F.min("at").alias("kept"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
-    dropped = places.join(repeated, "component").where((F.col("kept.doc") != F.col("at.doc")) | (F.col("kept.place") != F.col("at.place"))).select("at.doc", "at.place")
+    dropped = places.join(repeated.hint("merge"), "component").where((F.col("kept.doc") != F.col("at.doc")) | (F.col("kept.place") != F.col("at.place"))).select("at.doc", "at.place")
     by_doc = dropped.groupBy("doc").agg(F.collect_set("place").alias("__dropped"))
-    marked = docs.withColumn("__doc", document_key(id_column, text_column)).join(by_doc.withColumnRenamed("doc", "__doc"), "__doc", "left")
+    marked = docs.withColumn("__doc", document_key(id_column, text_column)).join(by_doc.withColumnRenamed("doc", "__doc").hint("merge"), "__doc", "left")
     split, gone = F.split(text_column, "\n"), F.coalesce("__dropped", F.array().cast("array<int>"))
     left = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(gone, i)), "\n")
     n_lines = F.when(F.col(text_column).isNull(), F.lit(0)).otherwise(F.size(split)).cast("long")

@@ -25,7 +25,7 @@ def filter_bits(key: Column) -> Column:
 def blocked_filter(keys: DataFrame, words: int) -> DataFrame:
     """One row with the filter's ``words`` 64-bit words as an array, built from the column ``key``."""
     filled = keys.groupBy(F.pmod(F.xxhash64("key"), F.lit(words)).alias("id")).agg(F.bit_or(filter_bits(F.col("key"))).alias("bits"))
-    every = keys.sparkSession.range(words).join(filled, "id", "left")
+    every = keys.sparkSession.range(words).join(filled.hint("merge"), "id", "left")
     return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits").alias("words"))
 
 

@@ -78,12 +78,12 @@ def seated_with_hosts(opened: DataFrame, grouped: DataFrame) -> DataFrame:
     CHUNK_MEMBERS documents, so a large group is sent once per table, not once per guest.
     """
     members = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    sides = opened.select("one", "other", F.explode(F.array("one", "other")).alias("group")).join(members, "group")
+    sides = opened.select("one", "other", F.explode(F.array("one", "other")).alias("group")).join(members.hint("merge"), "group")
     sized = F.struct("members", "group")
     pairs = sides.groupBy("one", "other").agg(F.max(sized).alias("host"), F.min(sized).alias("guest"))
     pairs = pairs.select(F.col("host.group").alias("host"), F.col("guest.group").alias("guest"), "guest.members")
     tables = pairs.groupBy("host").agg(F.ceil(F.sum("members") / CHUNK_MEMBERS).cast("int").alias("tables"))
-    guests = pairs.join(tables, "host").select("host", F.pmod(F.xxhash64("guest"), F.col("tables")).cast("int").alias("table"), F.col("guest").alias("group"))
+    guests = pairs.join(tables.hint("merge"), "host").select("host", F.pmod(F.xxhash64("guest"), F.col("tables")).cast("int").alias("table"), F.col("guest").alias("group"))
     hosts = tables.select("host", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)).alias("table"), F.col("host").alias("group"))
     return guests.union(hosts)
 
@@ -99,7 +99,7 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     # Texts of mostly common shingles are compared with each other by the rarest of all their shingles, and
     # all others by the matrix of rare ones.
     common = shared.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > COMMON).select("token", F.lit(True).alias("common"))
-    marked = shared.join(common, "token", "left").withColumn("common", F.coalesce("common", F.lit(False)))
+    marked = shared.join(common.hint("merge"), "token", "left").withColumn("common", F.coalesce("common", F.lit(False)))
     per_text = marked.groupBy("node", "size").agg(F.sum(F.col("common").cast("int")).alias("n_common"))
     per_text = per_text.select("node", "n_common", (F.col("n_common") * 2 > least_shared(F.col("size"), percent)).alias("mostly"))
 
@@ -107,15 +107,15 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     # compared in one chunk. Any other text is a group of its own.
     linked = connected_components(links)
     members = linked.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    linked = linked.join(members, "component").select("node", "component", F.xxhash64("component", chunk_of(F.col("node"), F.col("members"))).alias("linked"))
+    linked = linked.join(members.hint("merge"), "component").select("node", "component", F.xxhash64("component", chunk_of(F.col("node"), F.col("members"))).alias("linked"))
     keyed = sets.select("node", F.col("groups")[0].alias("key"))
-    compared = keyed.join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "key").select("node", F.xxhash64("key", chunk_of(F.col("node"), F.col("members"))).alias("chunk"))
+    compared = keyed.join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).hint("merge"), "key").select("node", F.xxhash64("key", chunk_of(F.col("node"), F.col("members"))).alias("chunk"))
     alone = F.when(F.col("mostly"), F.col("chunk")).otherwise(F.xxhash64("node", F.lit(0)))
-    compared.join(per_text, "node").join(linked, "node", "left").select(
+    compared.join(per_text.hint("merge"), "node").join(linked.hint("merge"), "node", "left").select(
         "node", "n_common", "mostly", F.coalesce("component", alone).alias("component"), F.coalesce("linked", alone).alias("group")
     ).write.parquet(f"{path}/grouped")
     grouped = spark.read.parquet(f"{path}/grouped")
-    marked = marked.join(grouped, "node")
+    marked = marked.join(grouped.hint("merge"), "node")
     matrix = marked.where("NOT common").groupBy("token", "component", "group").agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("n_common").alias("n_common"), F.min("mostly").alias("mostly")
     )
@@ -123,7 +123,7 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     a, b = matrix.alias("a"), matrix.alias("b")
     same = (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
     near = (F.col("a.largest") * 100 >= F.col("b.smallest") * percent) & (F.col("b.largest") * 100 >= F.col("a.smallest") * percent)
-    meeting = a.join(b, same & near & ~(F.col("a.mostly") & F.col("b.mostly")))
+    meeting = a.join(b.hint("merge"), same & near & ~(F.col("a.mostly") & F.col("b.mostly")))
     overlap = meeting.groupBy(F.col("a.group").alias("one"), F.col("b.group").alias("other")).agg(
         F.count(F.lit(1)).alias("tokens"),
         F.min(F.col("a.smallest") + F.col("b.smallest")).alias("sizes"),
@@ -134,9 +134,9 @@ def links_between_groups(sets: DataFrame, shared: DataFrame, links: DataFrame, p
     all_in_common = F.ceil(F.col("sizes") * percent / (100 + percent))
     behind = F.ceil(F.col("largest") * percent / 100) - shared_first(F.col("largest"), percent)
     opened = store(overlap.where(F.col("tokens") >= all_in_common - behind - F.col("n_common")).select("one", "other"), f"{path}/opened")
-    compared = seated_with_hosts(opened, grouped).join(grouped.select("node", "group"), "group").join(sets.select("node", "tokens"), "node")
+    compared = seated_with_hosts(opened, grouped).join(grouped.select("node", "group").hint("merge"), "group").join(sets.select("node", "tokens").hint("merge"), "node")
     between = store(link_groups(compared, ["host", "table"], percent, packed_sets), f"{path}/between")
-    forms = grouped.where("mostly").select("node", "component").join(sets.select("node", "tokens"), "node")
+    forms = grouped.where("mostly").select("node", "component").join(sets.select("node", "tokens").hint("merge"), "node")
     return between.union(links_by_rarest(forms, percent, packed_sets))
 
 
@@ -163,13 +163,13 @@ def similar_texts(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["node", "tokens", "groups"])
 
     keys = active.select(F.col("node").alias("key"))
-    wanted = possibly_listed(texts.withColumn("key", F.col("node")), keys, active.count()).join(keys, "key", "left_semi")
+    wanted = possibly_listed(texts.withColumn("key", F.col("node")), keys, active.count()).join(keys.hint("merge"), "key", "left_semi")
     # Texts take less room than their sets, so these are made anew where texts are compared.
     once = wanted.groupBy("node").agg(F.min("text").alias("tokens"))
     sets = store(once.mapInArrow(read_groups, "node long, tokens string, groups array<long>"), f"{path}/sets")
 
     links = store(links_in_groups(sets.select("node", F.explode("groups").alias("group")).distinct(), sets.select("node", "tokens"), percent, packed_sets), f"{path}/links")
-    more = store(links_between_groups(sets, shared.join(active, "node", "left_semi"), links, percent), f"{path}/more")
+    more = store(links_between_groups(sets, shared.join(active.hint("merge"), "node", "left_semi"), links, percent), f"{path}/more")
     return connected_components(links.union(more))
 
 
@@ -193,18 +193,18 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64())], ["doc_id", "node", "n_shingles"])
 
     path = shared_dir(docs.sparkSession, "similar-documents")
-    rows.mapInArrow(count, "doc_id long, node long, n_shingles long").join(reached, "node", "left").select(
+    rows.mapInArrow(count, "doc_id long, node long, n_shingles long").join(reached.hint("merge"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
     ).write.parquet(path)
     placed = docs.sparkSession.read.parquet(path)
     named = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(named, "component", "left").select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return placed.join(named.hint("merge"), "component", "left").select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     """The documents without those that link to one with a smaller id; of repeated ids all rows stay."""
     later = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(later.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Similar sets at scale: keys that several sets share, and links inside groups of candidates.
 
 Sets belong to nodes, which are 64-bit hashes of the texts they come from. Groups of any size are
-compared in chunks of bounded size.
+compared in chunks of bounded size. All tables grow with the corpus, so they are joined by sort-merge
+joins; a broadcast would build its table in the driver's memory.
 """
 
 from __future__ import annotations
@@ -208,8 +209,8 @@ def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Cal
     groups = groups.groupBy("members", "who").agg(F.min("group").alias("group")).drop("who")
     own = chunk_of(F.col("node"), F.col("members"))
     chunks = F.when(own == 0, F.sequence(F.lit(0), F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int") - 1)).otherwise(F.array(own))
-    placed = keyed.join(groups, "group").select("node", "group", F.explode(chunks).alias("chunk"))
-    members = placed.join(sets.select("node", "tokens"), "node")
+    placed = keyed.join(groups.hint("merge"), "group").select("node", "group", F.explode(chunks).alias("chunk"))
+    members = placed.join(sets.select("node", "tokens").hint("merge"), "node")
     return link_groups(members, ["group", "chunk"], percent, packed)
 
 
@@ -221,9 +222,9 @@ def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, per
     large = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CHUNK_MEMBERS).select("group")
     if large.isEmpty():
         return links.limit(0)
-    placed = keyed.join(large, "group").join(connected_components(links), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    placed = keyed.join(large.hint("merge"), "group").join(connected_components(links).hint("merge"), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
-    nodes = placed.join(several, "group").select("node", "component").distinct().join(sets.select("node", "tokens"), "node")
+    nodes = placed.join(several.hint("merge"), "group").select("node", "component").distinct().join(sets.select("node", "tokens").hint("merge"), "node")
     return links_by_rarest(nodes, percent, packed, screened=True)
 
 
@@ -254,7 +255,7 @@ def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], lis
 
     tokens = nodes.mapInArrow(read, "node long, component long, token long")
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("times"), (F.min("component") != F.max("component")).alias("open"))
-    ordered = tokens.join(counts, "token").groupBy("node", "component").agg(F.sort_array(F.collect_list(F.struct("times", "token", "open"))).alias("all"))
+    ordered = tokens.join(counts.hint("merge"), "token").groupBy("node", "component").agg(F.sort_array(F.collect_list(F.struct("times", "token", "open"))).alias("all"))
     size = F.size("all")
     rarest = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     rare = ordered.select("node", "component", F.explode(rarest).alias("one")).where("one.open").select("node", "component", F.col("one.token").alias("group"))
@@ -269,11 +270,11 @@ def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], lis
     is_main, spread = F.col("component") == F.col("main"), F.xxhash64("node", F.lit("chunk"))
     own = F.when(is_main, F.col("others") + F.pmod(spread, F.col("mains"))).otherwise(F.pmod(spread, F.col("others"))).cast("int")
     met = F.sequence(F.lit(0), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))
-    pairs = rare.join(groups, "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
+    pairs = rare.join(groups.hint("merge"), "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
     members = pairs.select("group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node")
     if screened:
         members = store(near_signatures(members, nodes, packed).distinct(), f"{path}/near")
-    return link_groups(members.join(nodes.select("node", "tokens"), "node"), ["group", "low", "high"], percent, packed)
+    return link_groups(members.join(nodes.select("node", "tokens").hint("merge"), "node"), ["group", "low", "high"], percent, packed)
 
 
 def near_signatures(members: DataFrame, nodes: DataFrame, packed: Callable[[list], list[bytes]]) -> DataFrame:
@@ -303,5 +304,5 @@ def near_signatures(members: DataFrame, nodes: DataFrame, packed: Callable[[list
 
     signed = nodes.mapInArrow(sign, "node long, component long, signature binary")
     keys = ["group", "low", "high"]
-    placed = members.join(signed, "node").select(*keys, "node", "component", "signature").repartition(*keys).sortWithinPartitions(*keys)
+    placed = members.join(signed.hint("merge"), "node").select(*keys, "node", "component", "signature").repartition(*keys).sortWithinPartitions(*keys)
     return placed.mapInArrow(screen, "group long, node long").select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node")

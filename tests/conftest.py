@@ -139,6 +139,14 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None)
             raise AssertionError(f"row differs:\n spark  {g}\n duckdb {w}")
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Has every join fail that builds a table in the driver's memory."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.fixture()
 def compare():
     return assert_same_rows

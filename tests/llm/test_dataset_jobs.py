@@ -193,14 +193,6 @@ def test_whitening_of_odd_vectors(spark):
     assert {r.component for r in whitening.whiten(flat).collect()} == {1}
 
 
-@pytest.fixture()
-def no_broadcasts(spark):
-    """Has every join fail that builds a table in the driver's memory."""
-    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
-    yield
-    spark.conf.unset("spark.sql.maxBroadcastTableSize")
-
-
 def test_near_copies_join_without_the_driver(spark, no_broadcasts):
     # Invented texts: copies, near copies and one that is alone.
     texts = [prose(0, 300), prose(0, 300), prose(0, 299), prose(1000, 300)]

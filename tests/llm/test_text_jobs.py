@@ -183,6 +183,13 @@ def test_similar_lines_of_one_large_group_all_meet(spark, monkeypatch):
     assert left == {i: i // 400 for i in range(800)}
 
 
+def test_similar_texts_and_lines_join_without_the_driver(spark, no_broadcasts):
+    # Invented texts that share a line, and two that differ in their last word.
+    texts = [f"{prose(0, 9)}\n{prose(50, 9)}", f"{prose(50, 9)}\n{prose(100, 9)}", prose(200, 90), prose(200, 89)]
+    assert {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()} == {0: 0, 1: 1, 2: 0, 3: 1}
+    assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(table(spark, texts)).collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(1000, 60)
     texts = [f"{prose(0, 80)} {passage}", f"{prose(200, 30)} {passage} {prose(300, 40)}", prose(500, 200), None, "", f"{prose(700, 30)} {prose(1000, 45)}", prose(500, 200)]
