@@ -108,7 +108,7 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     keys = store(shared.select(F.col("node").alias("key")).distinct(), f"{path}/keys")
     found = possibly_listed(lines.select("node", "line", F.col("node").alias("key")), keys, keys.count())
     texts = store(found.groupBy("node").agg(F.min("line").alias("tokens")), f"{path}/texts")
-    links = store(links_in_groups(shared, texts, percent, packed_shingles), f"{path}/links")
+    links = store(links_in_groups(shared, texts, percent, packed_shingles, screened=True), f"{path}/links")
     more = store(links_across_chunks(shared, texts, links, percent, packed_shingles), f"{path}/more")
     return connected_components(links.union(more))
 

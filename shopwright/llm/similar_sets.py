@@ -24,9 +24,10 @@ DEALT_AT_ONCE = 1_500_000
 #: Members of a group compared in one task.
 CHUNK_MEMBERS = 256
 ROWS_PER_BATCH = 256
-#: Hash functions of set signatures. Of sets that are 80 % alike, one pair in 100,000 has fewer than LEAST_EQUAL equal bytes.
-SIGNATURE_FACTORS = np.random.default_rng(11).integers(1 << 40, 1 << 63, 44, "u8") | np.uint64(1)
-LEAST_EQUAL = 23
+#: Hash functions of set signatures, which hold one bit for each. Of sets that are 80 % alike, one pair in a billion differs in more than MOST_DIFFERENT.
+SIGNATURE_FACTORS = np.random.default_rng(11).integers(1 << 20, 1 << 32, 256, "u4") | np.uint32(1)
+MOST_DIFFERENT = 58
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def keep_freed_memory() -> None:
@@ -180,18 +181,30 @@ def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
         held[owner[low:high], number[low:high] - start] = 1
         common += held @ held.T
     similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    # The links of a spanning forest, found by walking from each member not reached yet.
-    left, pairs = np.ones(len(sets), bool), []
-    for root in range(len(sets)):
-        stack = [root] if left[root] else []
+    return [(nodes[a], nodes[b]) for tree in spanning_forest(similar) for a, b in tree]
+
+
+def spanning_forest(linked: np.ndarray) -> Iterator[list[tuple[int, int]]]:
+    """The links of a tree for every connected part of a square matrix of links, found by walking from each member not reached yet."""
+    left = linked.any(1)
+    for root in np.flatnonzero(left).tolist():
+        stack, tree = [root] if left[root] else [], []
         left[root] = False
         while stack:
             at = stack.pop()
-            reached = np.flatnonzero(similar[at] & left)
+            reached = np.flatnonzero(linked[at] & left).tolist()
             left[reached] = False
-            stack += reached.tolist()
-            pairs += [(nodes[at], nodes[x]) for x in reached]
-    return pairs
+            stack += reached
+            tree += [(at, x) for x in reached]
+        if tree:
+            yield tree
+
+
+def connected_parts(linked: np.ndarray) -> list[list[int]]:
+    """The members of every connected part of a square matrix of links, but for single ones."""
+    if len(linked) == 2:
+        return [[0, 1]] if linked[0, 1] else []
+    return [[tree[0][0], *(x for _, x in tree)] for tree in spanning_forest(linked)]
 
 
 def chunk_of(node: Column, members: Column) -> Column:
@@ -199,19 +212,24 @@ def chunk_of(node: Column, members: Column) -> Column:
     return F.pmod(F.xxhash64(node, F.lit("chunk")), F.ceil(members / CHUNK_MEMBERS)).cast("int")
 
 
-def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Callable[[list], list[bytes]] | None = None) -> DataFrame:
+def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Callable[[list], list[bytes]] | None = None, screened: bool = False) -> DataFrame:
     """Links between similar nodes of the same group. All chunks of a large group also hold its first chunk.
 
     ``keyed`` has distinct ``node, group``. ``sets`` has ``node, tokens``, the sorted
     64-bit members of its set; if they are still to be made, ``packed`` makes them. Groups with the same members are compared once.
+    If ``screened``, only nodes with close signatures are compared in full, so a set isn't sent to each of the many
+    groups that it is in by chance. This misses one in a billion of the pairs that are just similar enough.
     """
     groups = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
     groups = groups.groupBy("members", "who").agg(F.min("group").alias("group")).drop("who")
     own = chunk_of(F.col("node"), F.col("members"))
     chunks = F.when(own == 0, F.sequence(F.lit(0), F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int") - 1)).otherwise(F.array(own))
     placed = keyed.join(groups.hint("merge"), "group").select("node", "group", F.explode(chunks).alias("chunk"))
-    members = placed.join(sets.select("node", "tokens").hint("merge"), "node")
-    return link_groups(members, ["group", "chunk"], percent, packed)
+    placed = placed.select("group", F.col("chunk").alias("low"), F.lit(0).alias("high"), "node")
+    if screened:
+        path = shared_dir(keyed.sparkSession, "near-in-groups")
+        placed = store(near_signatures(placed, sets.select("node", F.col("node").alias("component"), "tokens"), packed), path)
+    return link_groups(placed.join(sets.select("node", "tokens").hint("merge"), "node"), ["group", "low", "high"], percent, packed)
 
 
 def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
@@ -228,12 +246,19 @@ def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, per
     return links_by_rarest(nodes, percent, packed, screened=True)
 
 
-def set_signature(members: np.ndarray) -> bytes:
-    """One byte of each of a set's smallest members under some hash functions; similar sets agree in most."""
-    if not len(members):
-        return bytes(len(SIGNATURE_FACTORS))
-    smallest = np.array([((members * factor) >> np.uint64(16)).min() for factor in SIGNATURE_FACTORS])
-    return smallest.astype("u1").tobytes()
+def set_signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """256 bits for each set: one bit of its smallest member under every hash function. Similar sets agree in most; empty ones have none set."""
+    signs = np.zeros((len(sets), len(SIGNATURE_FACTORS)), "u1")
+    sizes = np.array([len(x) for x in sets], "i8")
+    filled = np.flatnonzero(sizes)
+    if len(filled):
+        starts = np.append(0, np.cumsum(sizes[filled])[:-1])
+        mixed = np.concatenate(sets).view("u8") * MIX
+        mixed = (mixed ^ mixed >> np.uint64(29)) * MIX >> np.uint64(32)
+        mixed = mixed.astype("u4")
+        for i, factor in enumerate(SIGNATURE_FACTORS):
+            signs[filled, i] = np.minimum.reduceat(mixed * factor, starts) >> np.uint32(7) & np.uint32(1)
+    return np.packbits(signs, axis=1)
 
 
 def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], list[bytes]], screened: bool = False) -> DataFrame:
@@ -242,7 +267,7 @@ def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], lis
     Similar sets share one of their rarest members, whatever else they hold. So the nodes are grouped by these, and
     all of a group are compared, except for its largest component with itself. Groups with the same nodes are
     compared once. If ``screened``, only nodes whose signature is close to one of another component are
-    compared in full, which misses one in 100,000 of the pairs that are just similar enough.
+    compared in full, which misses one in a billion of the pairs that are just similar enough.
     """
     path = shared_dir(nodes.sparkSession, "by-rarest")
     nodes = store(nodes.select("node", "component", "tokens"), f"{path}/nodes")
@@ -273,36 +298,36 @@ def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], lis
     pairs = rare.join(groups.hint("merge"), "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
     members = pairs.select("group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node")
     if screened:
-        members = store(near_signatures(members, nodes, packed).distinct(), f"{path}/near")
+        members = store(near_signatures(members, nodes, packed), f"{path}/near")
     return link_groups(members.join(nodes.select("node", "tokens").hint("merge"), "node"), ["group", "low", "high"], percent, packed)
 
 
 def near_signatures(members: DataFrame, nodes: DataFrame, packed: Callable[[list], list[bytes]]) -> DataFrame:
     """The members (``group, low, high, node``) whose signature is close to one of another component in their group.
 
-    What is left of a group is named after its nodes, so equal remains of several groups are equal rows.
+    A group falls into those parts that close signatures connect. Each is named after its nodes, so equal
+    parts of several groups are equal rows.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in with_packed_sets(batches, packed):
-            signs = [set_signature(np.frombuffer(x, "u8")) for x in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(signs, pa.binary())], ["node", "component", "signature"])
+            signs = set_signatures([np.frombuffer(x, "u8") for x in batch.column(2).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([x.tobytes() for x in signs], pa.binary())], ["node", "component", "signature"])
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, kept = [], []
         for parts in sorted_groups(batches, 3):
-            group = pa.Table.from_batches(parts).combine_chunks()
-            node, component = (group.column(i).to_numpy() for i in (3, 4))
-            signs = np.frombuffer(b"".join(group.column(5).to_pylist()), "u1").reshape(len(node), -1)
-            equal = sum((sign[:, None] == sign).astype("u1") for sign in signs.T)
-            near = ((equal >= LEAST_EQUAL) & (component[:, None] != component)).any(1)
-            if near.any():
-                kept.append(np.sort(node[near]))
-                names.append(np.full(len(kept[-1]), int.from_bytes(blake2b(kept[-1].tobytes(), digest_size=8).digest(), "little", signed=True)))
+            node, component = (np.concatenate([part.column(i).to_numpy() for part in parts]) for i in (3, 4))
+            signs = np.frombuffer(b"".join(x for part in parts for x in part.column(5).to_pylist()), "u8").reshape(len(node), -1)
+            differing = sum(np.bitwise_count(sign[:, None] ^ sign).astype("i8") for sign in signs.T)
+            near = (differing <= MOST_DIFFERENT) & (component[:, None] != component)
+            for part in connected_parts(near):
+                kept.append(np.sort(node[part]))
+                names.append(np.full(len(part), int.from_bytes(blake2b(kept[-1].tobytes(), digest_size=8).digest(), "little", signed=True)))
         none = np.zeros(0, "i8")
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *names])), pa.array(np.concatenate([none, *kept]))], ["group", "node"])
 
-    signed = nodes.mapInArrow(sign, "node long, component long, signature binary")
+    signed = nodes.select("node", "component", "tokens").mapInArrow(sign, "node long, component long, signature binary")
     keys = ["group", "low", "high"]
     placed = members.join(signed.hint("merge"), "node").select(*keys, "node", "component", "signature").repartition(*keys).sortWithinPartitions(*keys)
-    return placed.mapInArrow(screen, "group long, node long").select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node")
+    return placed.mapInArrow(screen, "group long, node long").select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node").distinct()

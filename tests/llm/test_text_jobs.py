@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shopwright.llm import decontamination, language, line_dedup, ngram_join, packing, pseudonyms, quality, repeated_passages
+from shopwright.llm import decontamination, language, line_dedup, ngram_join, packing, pseudonyms, quality, repeated_passages, similar_sets
 
 WORDS = [hashlib.md5(str(i).encode()).hexdigest()[:6] for i in range(4000)]
 
@@ -190,6 +190,15 @@ def test_similar_texts_and_lines_join_without_the_driver(spark, no_broadcasts):
     assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(table(spark, texts)).collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
 
 
+def test_lines_that_share_a_group_by_chance_are_not_sent_for_comparison(spark):
+    # Two similar lines meet in three groups, each time with other lines that have nothing in common.
+    lines = [prose(0, 20), prose(0, 19), *(prose(100 * i, 20) for i in range(1, 7))]
+    members = [(group, 0, 0, node) for group in range(3) for node in (0, 1, 2 + 2 * group, 3 + 2 * group)]
+    nodes = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines)], "node long, component long, tokens string")
+    left = similar_sets.near_signatures(spark.createDataFrame(members, "group long, low int, high int, node long"), nodes, line_dedup.packed_shingles)
+    assert sorted(r.node for r in left.collect()) == [0, 1]
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(1000, 60)
     texts = [f"{prose(0, 80)} {passage}", f"{prose(200, 30)} {passage} {prose(300, 40)}", prose(500, 200), None, "", f"{prose(700, 30)} {prose(1000, 45)}", prose(500, 200)]
