@@ -35,7 +35,7 @@ from shopwright.operators.dimensional import (
 )
 from shopwright.plans.curated import Curated, write_curated
 from shopwright.plans.curated_sql import with_curated
-from shopwright.session import path_exists, read_note, shared_dir, use_utc, write_note
+from shopwright.session import path_exists, read_note, shared_dir, side_by_side, use_utc, write_note
 from shopwright.sources.raw import RawZone
 
 
@@ -152,7 +152,7 @@ class WarehouseBuild:
     Every write replaces its target and only a finished write leaves a commit marker, so a
     build can always be re-run. With ``resume=True`` the steps skip datasets and tables
     whose marker is present and rewrite the rest, which finishes a build that stopped
-    part-way without appending anything twice.
+    part-way without appending anything twice. Outputs that don't need each other are written side by side.
     """
 
     def __init__(
@@ -195,35 +195,37 @@ class WarehouseBuild:
         from shopwright.sources.raw import DOCUMENT_SOURCES, dataset_path
         from shopwright.sources.staging import DOCUMENT_ID, land_raw
 
-        for name, df in sources.items():
+        def land(name: str) -> None:
+            df = sources[name]
             if self._skip(dataset_path(self.raw_root, name)):
-                continue
+                return
             if name in DOCUMENT_SOURCES and DOCUMENT_ID in df.columns:
                 df = df.drop(DOCUMENT_ID)
             land_raw(df, self.raw_root, name)
             self._finish(dataset_path(self.raw_root, name))
+
+        side_by_side(self.spark, land, sources)
         from shopwright.sources.raw import read_raw
 
         return row_counts({n: read_raw(self.spark, self.raw_root, n, typed=False) for n in sources}, "dataset")
 
     def curate(self, names=model.CURATED_DATASETS) -> DataFrame:
         """Write the curated datasets; shared ones first, dependants from their written copies."""
-        first = Curated(self.spark, self.raw_root)
-        for name in SHARED_CURATED:
-            if name in names and not self._skip(self.curated_path(name)):
-                write_curated(first.dataset(name), self.curated_path(name))
+
+        def write(name: str, made: Curated) -> None:
+            if not self._skip(self.curated_path(name)):
+                write_curated(made.dataset(name), self.curated_path(name))
                 self._finish(self.curated_path(name))
+
+        first = Curated(self.spark, self.raw_root)
+        side_by_side(self.spark, lambda name: write(name, first), [n for n in SHARED_CURATED if n in names])
         shared = {
             n: self.spark.read.parquet(self.curated_path(n))
             for n in SHARED_CURATED
             if is_committed(self.spark, self.curated_path(n))
         }
         rest = Curated(self.spark, self.raw_root, overrides=shared)
-        for name in names:
-            if name in SHARED_CURATED or self._skip(self.curated_path(name)):
-                continue
-            write_curated(rest.dataset(name), self.curated_path(name))
-            self._finish(self.curated_path(name))
+        side_by_side(self.spark, lambda name: write(name, rest), [n for n in names if n not in SHARED_CURATED])
         return row_counts({n: self.spark.read.parquet(self.curated_path(n)) for n in names}, "dataset")
 
     def create_tables(self) -> None:
@@ -239,12 +241,14 @@ class WarehouseBuild:
     def load(self) -> DataFrame:
         """Fill every warehouse table by column name, replacing its contents."""
         self.create_tables()
-        for name in model.CURATED_DATASETS:
-            self._load(name, self.spark.read.parquet(self.curated_path(name)))
         from shopwright.sources.raw import read_raw
 
         inventory = read_raw(self.spark, self.raw_root, "inventory_logs")
-        self._load("dim_warehouse", dim_warehouse(inventory))
+
+        def fill(name: str) -> None:
+            self._load(name, dim_warehouse(inventory) if name == "dim_warehouse" else self.spark.read.parquet(self.curated_path(name)))
+
+        side_by_side(self.spark, fill, [*model.CURATED_DATASETS, "dim_warehouse"])
         warehouses = self.spark.table(f"`{self.database}`.`dim_warehouse`")
         products = self.spark.table(f"`{self.database}`.`dim_products`")
         self._load("fact_inventory", fact_inventory(inventory, warehouses, products))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from shopwright import model
 from shopwright.plans import incremental, warehouse
@@ -31,6 +32,18 @@ def test_build_then_resume_after_a_stop_keeps_exact_counts(spark, sf0001, scratc
     assert rerun == resumed
 
 
+def test_independent_outputs_are_written_side_by_side(spark, sf0001, scratch_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def write_once_both_have_begun(df, path):
+        both.wait()
+        df.write.parquet(path)
+
+    monkeypatch.setattr(warehouse, "write_curated", write_once_both_have_begun)
+    build = warehouse.WarehouseBuild(spark, os.path.join(scratch_dir, "build"), raw_root=sf0001)
+    assert build.curate(["dim_reviews", "dim_customers"]).where("rows > 0").count() == 2
+
+
 def test_resume_replaces_outputs_of_an_earlier_build(spark, sf0001, scratch_dir):
     work, sources = os.path.join(scratch_dir, "build"), read_sources(spark, sf0001)
     warehouse.build_warehouse(spark, sources, work, "dw_stale_test")
