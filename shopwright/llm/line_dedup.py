@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.listed_keys import possibly_listed
-from shopwright.llm.similar_sets import distinct, links_across_chunks, links_in_groups, shared_keys
-from shopwright.operators.components import connected_components
+from shopwright.llm.similar_sets import distinct, shared_keys, similar_components
 from shopwright.session import shared_dir, store
 
 SHINGLE_CHARS = 5
@@ -104,13 +103,11 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     path = shared_dir(lines.sparkSession, "similar-lines")
     lines = lines.where(F.octet_length("line") >= SHINGLE_CHARS)
     bands = shared_keys(lines.select("node", F.col("line").alias("text")), band_keys)
-    shared = store(bands.select("node", F.col("token").alias("group")).distinct(), f"{path}/shared")
-    keys = store(shared.select(F.col("node").alias("key")).distinct(), f"{path}/keys")
+    shared = store(bands.groupBy("node").agg(F.collect_set("token").alias("groups")), f"{path}/shared")
+    keys = shared.select(F.col("node").alias("key"))
     found = possibly_listed(lines.select("node", "line", F.col("node").alias("key")), keys, keys.count())
     texts = store(found.groupBy("node").agg(F.min("line").alias("tokens")), f"{path}/texts")
-    links = store(links_in_groups(shared, texts, percent, packed_shingles, screened=True), f"{path}/links")
-    more = store(links_across_chunks(shared, texts, links, percent, packed_shingles), f"{path}/more")
-    return connected_components(links.union(more))
+    return similar_components(shared, texts, percent, packed_shingles)
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:

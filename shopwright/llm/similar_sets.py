@@ -23,6 +23,8 @@ from shopwright.session import shared_dir, store
 DEALT_AT_ONCE = 1_500_000
 #: Members of a group compared in one task.
 CHUNK_MEMBERS = 256
+#: One in so many groups is compared before the others.
+FIRST_OF_GROUPS = 4
 ROWS_PER_BATCH = 256
 #: Hash functions of set signatures, which hold one bit for each. Of sets that are 80 % alike, one pair in a billion differs in more than MOST_DIFFERENT.
 SIGNATURE_FACTORS = np.random.default_rng(11).integers(1 << 20, 1 << 32, 256, "u4") | np.uint32(1)
@@ -217,30 +219,50 @@ def links_in_groups(keyed: DataFrame, sets: DataFrame, percent: int, packed: Cal
 
     ``keyed`` has distinct ``node, group``. ``sets`` has ``node, tokens``, the sorted
     64-bit members of its set; if they are still to be made, ``packed`` makes them. Groups with the same members are compared once.
+    If ``keyed`` also has the ``component`` that each node is known to be in, groups within one component are left out.
     If ``screened``, only nodes with close signatures are compared in full, so a set isn't sent to each of the many
     groups that it is in by chance. This misses one in a billion of the pairs that are just similar enough.
     """
-    groups = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
+    component = "component" if "component" in keyed.columns else "node"
+    groups = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), (F.min(component) != F.max(component)).alias("open"))
+    groups = groups.where("open").drop("open")
     groups = groups.groupBy("members", "who").agg(F.min("group").alias("group")).drop("who")
     own = chunk_of(F.col("node"), F.col("members"))
     chunks = F.when(own == 0, F.sequence(F.lit(0), F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int") - 1)).otherwise(F.array(own))
-    placed = keyed.join(groups.hint("merge"), "group").select("node", "group", F.explode(chunks).alias("chunk"))
-    placed = placed.select("group", F.col("chunk").alias("low"), F.lit(0).alias("high"), "node")
+    placed = keyed.join(groups.hint("merge"), "group").select("node", F.col(component).alias("component"), "group", F.explode(chunks).alias("chunk"))
+    placed = placed.select("group", F.col("chunk").alias("low"), F.lit(0).alias("high"), "node", "component")
     if screened:
         path = shared_dir(keyed.sparkSession, "near-in-groups")
         placed = store(near_signatures(placed, sets.select("node", F.col("node").alias("component"), "tokens"), packed), path)
-    return link_groups(placed.join(sets.select("node", "tokens").hint("merge"), "node"), ["group", "low", "high"], percent, packed)
+    return link_groups(placed.drop("component").join(sets.select("node", "tokens").hint("merge"), "node"), ["group", "low", "high"], percent, packed)
 
 
-def links_across_chunks(keyed: DataFrame, sets: DataFrame, links: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
+def similar_components(grouped: DataFrame, sets: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
+    """``node, component`` of the nodes that are similar to another one in a group; ``grouped`` has ``node, groups``, a list of groups.
+
+    Copies of one text share most of their groups, and any of these connects them. So the nodes of a part of all groups
+    are compared first, and then only those of the groups that still hold several components.
+    """
+    path = shared_dir(grouped.sparkSession, "similar-components")
+    early = F.pmod(F.xxhash64("group"), F.lit(FIRST_OF_GROUPS)) == 0
+    first = grouped.select("node", F.explode("groups").alias("group")).where(early)
+    parts = connected_components(store(links_in_groups(first, sets, percent, packed, screened=True), f"{path}/first"))
+    known = grouped.join(parts.hint("merge"), "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.explode("groups").alias("group"))
+    links = store(links_in_groups(known.where(~early), sets, percent, packed, screened=True), f"{path}/others")
+    parts = connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(links))
+    more = store(links_across_chunks(grouped.select("node", F.explode("groups").alias("group")), sets, parts, percent, packed), f"{path}/more")
+    return parts if more.isEmpty() else connected_components(parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(more))
+
+
+def links_across_chunks(keyed: DataFrame, sets: DataFrame, parts: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
     """The links that :func:`links_in_groups` can miss: between nodes in different chunks of a large group.
 
-    The nodes of large groups that ``links`` leave in several components are compared by their rarest members.
+    ``parts`` has the ``node, component`` that these make. Nodes of large groups with several components are compared by their rarest members.
     """
     large = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CHUNK_MEMBERS).select("group")
     if large.isEmpty():
-        return links.limit(0)
-    placed = keyed.join(large.hint("merge"), "group").join(connected_components(links).hint("merge"), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+        return parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).limit(0)
+    placed = keyed.join(large.hint("merge"), "group").join(parts.hint("merge"), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
     nodes = placed.join(several.hint("merge"), "group").select("node", "component").distinct().join(sets.select("node", "tokens").hint("merge"), "node")
     return links_by_rarest(nodes, percent, packed, screened=True)
@@ -306,7 +328,7 @@ def near_signatures(members: DataFrame, nodes: DataFrame, packed: Callable[[list
     """The members (``group, low, high, node``) whose signature is close to one of another component in their group.
 
     A group falls into those parts that close signatures connect. Each is named after its nodes, so equal
-    parts of several groups are equal rows.
+    parts of several groups are equal rows. Components that ``members`` has go before those of ``nodes``.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -329,5 +351,7 @@ def near_signatures(members: DataFrame, nodes: DataFrame, packed: Callable[[list
 
     signed = nodes.select("node", "component", "tokens").mapInArrow(sign, "node long, component long, signature binary")
     keys = ["group", "low", "high"]
+    if "component" in members.columns:
+        signed = signed.drop("component")
     placed = members.join(signed.hint("merge"), "node").select(*keys, "node", "component", "signature").repartition(*keys).sortWithinPartitions(*keys)
     return placed.mapInArrow(screen, "group long, node long").select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node").distinct()

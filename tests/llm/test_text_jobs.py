@@ -190,6 +190,14 @@ def test_similar_texts_and_lines_join_without_the_driver(spark, no_broadcasts):
     assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(table(spark, texts)).collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
 
 
+def test_groups_within_one_component_are_not_compared_again(spark):
+    lines = [prose(0, 20), prose(0, 19), prose(500, 20), prose(500, 19)]
+    sets = spark.createDataFrame(list(enumerate(lines)), "node long, tokens string")
+    keyed = spark.createDataFrame([(0, 0, 7), (1, 0, 7), (2, 2, 8), (3, 3, 8)], "node long, component long, group long")
+    links = similar_sets.links_in_groups(keyed, sets, 80, line_dedup.packed_shingles, screened=True)
+    assert [sorted(r) for r in links.collect()] == [[2, 3]]
+
+
 def test_lines_that_share_a_group_by_chance_are_not_sent_for_comparison(spark):
     # Two similar lines meet in three groups, each time with other lines that have nothing in common.
     lines = [prose(0, 20), prose(0, 19), *(prose(100 * i, 20) for i in range(1, 7))]
