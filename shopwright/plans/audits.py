@@ -60,15 +60,18 @@ def audit_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per declared reference: child rows whose non-null value has no parent row."""
+    """Per declared reference: child rows whose non-null value has no parent row.
+
+    Each different value is looked up once with its number of rows, so a value that most rows have isn't sorted in one task.
+    """
     parts = []
     for name, spec in model.WAREHOUSE_TABLES.items():
         for column, parent, parent_col in spec.references:
             if name not in tables or parent not in tables:
                 continue
-            child = tables[name].select(F.col(column).alias("__v")).where(F.col("__v").isNotNull())
+            child = tables[name].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
             parents = tables[parent].select(F.col(parent_col).alias("__v")).where(F.col("__v").isNotNull()).distinct()
-            orphans = child.join(parents, "__v", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
+            orphans = child.join(parents, "__v", "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("orphans"))
             parts.append(orphans.select(F.lit(name).alias("table"), F.lit(column).alias("column"), "orphans"))
     return _union(parts)
 

@@ -52,3 +52,15 @@ def test_quarantine_writes_rows_and_leaves_raw_unchanged(spark, scratch_dir):
     assert got == {("campaigns", "campaign_start_date"): 2, ("campaigns", "campaign_end_date"): 1}
     assert spark.read.parquet(out).count() == 3
     assert raw["campaigns"].count() == 3
+
+
+def test_foreign_key_audit_looks_up_each_value_once(spark):
+    tables = {
+        "fact_inventory": spark.createDataFrame([(1, 7)] * 5 + [(2, 7), (None, 7)], "warehouse_id int, product_id long"),
+        "dim_warehouse": spark.createDataFrame([(2, "WH-2")], "warehouse_id int, warehouse_location string"),
+    }
+    report = audits.audit_foreign_keys(tables)
+    assert [tuple(r) for r in report.collect()] == [("fact_inventory", "warehouse_id", 5)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined = next(i for i, line in enumerate(plan) if "LeftAnti" in line)
+    assert "Aggregate" in plan[joined + 1]
