@@ -29,7 +29,8 @@ ORDER_EVENTS = (
 def customer_events(warehouse: Curated) -> DataFrame:
     """``customer_id, event_time, kind, id``: one row per event with a customer and a time.
 
-    Events of orders are gathered first, so that orders are joined once.
+    Events of orders are gathered first, so that orders are joined once. Hardly any event repeats, so events are dealt
+    out before repeats are removed; looking for repeats where events are read would hold all that a task reads in memory.
     """
 
     def events(kinds: tuple, owner: str) -> DataFrame:
@@ -38,7 +39,8 @@ def customer_events(warehouse: Curated) -> DataFrame:
 
     buyers = warehouse.fact_orders.select("order_id", "customer_id")
     of_orders = events(ORDER_EVENTS, "order_id").join(buyers, "order_id").select("customer_id", "event_time", "kind", "id")
-    return events(CUSTOMER_EVENTS, "customer_id").union(of_orders).where("customer_id IS NOT NULL").distinct()
+    every = events(CUSTOMER_EVENTS, "customer_id").union(of_orders).where("customer_id IS NOT NULL")
+    return every.repartition(*every.columns).distinct()
 
 
 def customer_timeline(warehouse: Curated) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwright import model
-from shopwright.plans import curated, reports
+from shopwright.plans import curated, reports, timeline
 from shopwright.plans.curated import Curated
 
 
@@ -72,3 +72,10 @@ def test_report_scans_prune_columns_and_push_filters(spark, sf001, capsys):
     assert "PushedFilters: [IsNotNull(click_id), IsNotNull(customer_id)" in plan
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "<_id:" not in read_schema and ",_id:" not in read_schema
+
+
+@pytest.mark.parametrize("build", [lambda c: c.fact_ad_clicks, lambda c: c.dim_shipments, lambda c: c.fact_returns, timeline.customer_events])
+def test_rows_are_dealt_out_before_repeats_are_removed(spark, sf0001, build):
+    plan = build(Curated(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    repeats_removed = next(i for i, line in enumerate(plan) if "Aggregate [" in line)
+    assert "RepartitionByExpression" in plan[repeats_removed + 1]
