@@ -23,6 +23,8 @@ from shopwright.session import shared_dir, store
 DEALT_AT_ONCE = 1_500_000
 #: Members of a group compared in one task.
 CHUNK_MEMBERS = 256
+#: As many nodes outside its largest component are compared with a whole group.
+MOST_OTHERS = 4 * CHUNK_MEMBERS
 #: One in so many groups is compared before the others.
 FIRST_OF_GROUPS = 4
 ROWS_PER_BATCH = 256
@@ -257,15 +259,22 @@ def similar_components(grouped: DataFrame, sets: DataFrame, percent: int, packed
 def links_across_chunks(keyed: DataFrame, sets: DataFrame, parts: DataFrame, percent: int, packed: Callable[[list], list[bytes]]) -> DataFrame:
     """The links that :func:`links_in_groups` can miss: between nodes in different chunks of a large group.
 
-    ``parts`` has the ``node, component`` that these make. Nodes of large groups with several components are compared by their rarest members.
+    ``parts`` has the ``node, component`` that these make. Most nodes of a large group are in one component by now, and the
+    others are compared with all. Where too many are left for that, nodes are compared by their rarest members.
     """
     large = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CHUNK_MEMBERS).select("group")
     if large.isEmpty():
         return parts.select(F.col("node").alias("src"), F.col("component").alias("dst")).limit(0)
+    path = shared_dir(keyed.sparkSession, "across-chunks")
     placed = keyed.join(large.hint("merge"), "group").join(parts.hint("merge"), "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
-    several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
-    nodes = placed.join(several.hint("merge"), "group").select("node", "component").distinct().join(sets.select("node", "tokens").hint("merge"), "node")
-    return links_by_rarest(nodes, percent, packed, screened=True)
+    per_component = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("members"))
+    others = per_component.groupBy("group").agg((F.sum("members") - F.max("members")).alias("others")).where("others > 0")
+    placed = store(placed.join(others.hint("merge"), "group"), f"{path}/placed")
+    nodes = placed.groupBy("node", "component").agg(F.max("others").alias("others"))
+    nodes = store(nodes.join(sets.select("node", "tokens").hint("merge"), "node"), f"{path}/nodes")
+    links = links_to_largest(placed.where(F.col("others") <= MOST_OTHERS).drop("others"), nodes, percent, packed, screened=True)
+    many = nodes.where(F.col("others") > MOST_OTHERS)
+    return links if many.isEmpty() else links.union(links_by_rarest(many, percent, packed, screened=True))
 
 
 def set_signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -306,10 +315,16 @@ def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], lis
     size = F.size("all")
     rarest = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     rare = ordered.select("node", "component", F.explode(rarest).alias("one")).where("one.open").select("node", "component", F.col("one.token").alias("group"))
-    rare = store(rare, f"{path}/rarest")
+    return links_to_largest(store(rare, f"{path}/rarest"), nodes, percent, packed, screened)
 
+
+def links_to_largest(placed: DataFrame, nodes: DataFrame, percent: int, packed: Callable[[list], list[bytes]], screened: bool = False) -> DataFrame:
+    """Links between similar nodes of different components in each group; ``placed`` has distinct ``group, node, component``.
+
+    ``nodes`` has ``node, component, tokens``. All of a group are compared, except for its largest component with itself.
+    """
     # Of each group, the chunks of the largest component come after those of all others, and only meet these.
-    per_component = rare.groupBy("group", "component").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
+    per_component = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
     groups = per_component.groupBy("group").agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("members"), F.bit_xor("who").alias("who"))
     groups = groups.where("members > main.members").groupBy("members", "who").agg(F.min(F.struct("group", "main")).alias("one")).select("members", "one.*")
     half = CHUNK_MEMBERS // 2
@@ -317,10 +332,10 @@ def links_by_rarest(nodes: DataFrame, percent: int, packed: Callable[[list], lis
     is_main, spread = F.col("component") == F.col("main"), F.xxhash64("node", F.lit("chunk"))
     own = F.when(is_main, F.col("others") + F.pmod(spread, F.col("mains"))).otherwise(F.pmod(spread, F.col("others"))).cast("int")
     met = F.sequence(F.lit(0), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))
-    pairs = rare.join(groups.hint("merge"), "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
+    pairs = placed.join(groups.hint("merge"), "group").select("group", "node", own.alias("own"), F.explode(met).alias("met")).where("own != met")
     members = pairs.select("group", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "node")
     if screened:
-        members = store(near_signatures(members, nodes, packed), f"{path}/near")
+        members = store(near_signatures(members, nodes, packed), shared_dir(nodes.sparkSession, "near-others"))
     return link_groups(members.join(nodes.select("node", "tokens").hint("merge"), "node"), ["group", "low", "high"], percent, packed)
 
 

@@ -183,6 +183,22 @@ def test_similar_lines_of_one_large_group_all_meet(spark, monkeypatch):
     assert left == {i: i // 400 for i in range(800)}
 
 
+@pytest.mark.parametrize("most_others", [2, 0])
+def test_lines_left_over_in_a_large_group_meet_all_others(spark, monkeypatch, most_others):
+    # Of 22 lines, 20 are known to be connected; one more is similar to the last of these, and one to none.
+    monkeypatch.setattr(similar_sets, "CHUNK_MEMBERS", 8)
+    monkeypatch.setattr(similar_sets, "MOST_OTHERS", most_others)
+    by_rarest, called = similar_sets.links_by_rarest, []
+    monkeypatch.setattr(similar_sets, "links_by_rarest", lambda *args, **options: called.append(1) or by_rarest(*args, **options))
+    lines = [*(prose(3 * i, 30) for i in range(20)), prose(57, 29), prose(900, 30)]
+    sets = spark.createDataFrame(list(enumerate(lines)), "node long, tokens string")
+    keyed = spark.range(22).selectExpr("id AS node", "7L AS group")
+    parts = spark.range(20).selectExpr("id AS node", "0L AS component")
+    links = similar_sets.links_across_chunks(keyed, sets, parts, 80, line_dedup.packed_shingles).collect()
+    assert {20} == {node for r in links for node in r if node >= 20}
+    assert len(called) == (most_others == 0)
+
+
 def test_similar_texts_and_lines_join_without_the_driver(spark, no_broadcasts):
     # Invented texts that share a line, and two that differ in their last word.
     texts = [f"{prose(0, 9)}\n{prose(50, 9)}", f"{prose(50, 9)}\n{prose(100, 9)}", prose(200, 90), prose(200, 89)]
