@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import threading
 
+import pytest
+
 from shopwright import model
 from shopwright.plans import incremental, warehouse
 from shopwright.plans.curated import Curated
@@ -62,6 +64,18 @@ def test_click_stream_survives_a_first_batch_without_clicks(spark, sf0001, scrat
     assert jobs.ingest_click_stream(spark, f"{source}/*", campaigns, table, progress).count() == Curated(spark, sf0001).fact_ad_clicks.count()
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_merging_keeps_one_file_for_each_small_bucket(spark, scratch_dir, adaptive):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    path = os.path.join(scratch_dir, f"few-files-{adaptive}")
+    for i in range(2):
+        updates = spark.range(100 * i, 100 * i + 150, numPartitions=12).selectExpr("id AS k", f"{i} AS v")
+        merged = incremental.merge_by_key(spark, path, updates, "k", f"{path}-staged-{i}", buckets=4)
+        assert len(spark.read.parquet(path).inputFiles()) == 4
+    assert {r.k: r.v for r in merged.collect()} == {k: int(k >= 100) for k in range(250)}
+
+
 def test_merge_by_key_upserts_and_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
